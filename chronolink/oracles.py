@@ -1,0 +1,8 @@
+"""Independent SQL statements of what some queries return, for testing.
+
+Each statement is plain SQL over the input tables registered as views under
+their names (``page_dump``, ``revision_feed``) and runs in DuckDB; tests
+compare a query's rows with its statement's rows.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
