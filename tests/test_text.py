@@ -53,7 +53,7 @@ def test_extract_links(spark):
         ("[[|]]", []),
         ("[[ A ]] [[A_B]]", [" A ", "A_B"]),
         ("[[File:x.png|see [[Rome]]]]", ["Rome"]),
-        ("[[A|\n]]", ["A", "\n"]),
+        ("[[A|\n]]", ["\n", "A"]),
         (None, []),
         ("", []),
     ]
