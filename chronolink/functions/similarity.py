@@ -43,7 +43,7 @@ def sparse_dot(counts_a, counts_b) -> Column:
     and the products of equal neighbours are summed.  O((n + m) log(n + m))
     inside the row, instead of a linear map lookup per term.
     """
-    merged = F.array_sort(F.concat(F.map_entries(as_col(counts_a)), F.map_entries(as_col(counts_b))))
+    merged = F.sort_array(F.concat(F.map_entries(as_col(counts_a)), F.map_entries(as_col(counts_b))))
     successor = F.slice(merged, 2, F.greatest(F.size(merged), F.lit(1)))
     products = F.zip_with(
         merged,

@@ -30,7 +30,7 @@ SQL_FUNCTIONS = {
     ),
     "extract_links": (
         "text STRING", "ARRAY<STRING>",
-        "array_sort(array_distinct(flatten(transform(filter(transform("
+        "sort_array(array_distinct(flatten(transform(filter(transform("
         f"regexp_extract_all(coalesce(text, ''), {_lit(LINK_PATTERN)}, 1), m -> regexp_replace(m, {_lit(r'\|+\z')}, '')), "
         f"m -> m <> ''), m -> split(m, {_lit(r'\|')})))))",
     ),
@@ -49,8 +49,8 @@ SQL_FUNCTIONS = {
     "cosine_similarity": (
         "x MAP<STRING, BIGINT>, y MAP<STRING, BIGINT>", "DOUBLE",
         "try_divide("
-        "aggregate(zip_with(array_sort(concat(map_entries(x), map_entries(y))), "
-        "slice(array_sort(concat(map_entries(x), map_entries(y))), 2, "
+        "aggregate(zip_with(sort_array(concat(map_entries(x), map_entries(y))), "
+        "slice(sort_array(concat(map_entries(x), map_entries(y))), 2, "
         "greatest(size(map_entries(x)) + size(map_entries(y)), 1)), "
         "(p, q) -> CASE WHEN p.key = q.key THEN CAST(p.value AS DOUBLE) * q.value ELSE 0.0D END), "
         "0.0D, (acc, v) -> acc + coalesce(v, 0.0D)), "

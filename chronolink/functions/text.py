@@ -79,7 +79,7 @@ def extract_links(text) -> Column:
     inner = F.regexp_extract_all(F.coalesce(as_col(text), F.lit("")), F.lit(LINK_PATTERN), 1)
     stripped = F.transform(inner, lambda m: F.regexp_replace(m, r"\|+\z", ""))
     pieces = F.flatten(F.transform(F.filter(stripped, lambda m: m != ""), lambda m: F.split(m, r"\|")))
-    return F.array_sort(F.array_distinct(pieces))
+    return F.sort_array(F.array_distinct(pieces))
 
 
 def _run_ends(sorted_terms: Column) -> Column:
@@ -111,7 +111,7 @@ def term_counts(terms) -> Column:
     empty array gives an empty map.  On DataFrames prefer
     :func:`with_term_counts`, which evaluates each intermediate array once.
     """
-    return _counts_from_ends(_run_ends(F.array_sort(as_col(terms))))
+    return _counts_from_ends(_run_ends(F.sort_array(as_col(terms))))
 
 
 def with_term_counts(df, terms_col: str = "terms", out_col: str = "term_freq"):
@@ -123,7 +123,7 @@ def with_term_counts(df, terms_col: str = "terms", out_col: str = "term_freq"):
     more than once.
     """
     return (
-        df.withColumn("_sorted_terms", F.array_sort(terms_col))
+        df.withColumn("_sorted_terms", F.sort_array(terms_col))
         .withColumn("_run_ends", _run_ends(F.col("_sorted_terms")))
         .withColumn(out_col, _counts_from_ends(F.col("_run_ends")))
         .drop("_sorted_terms", "_run_ends")

@@ -15,7 +15,12 @@ def page_nodes(snapshots: DataFrame) -> DataFrame:
 
 def explode_links(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot row and link text: ``id, title, snapshot_year, linked_page``."""
-    return snapshots.select("id", "title", "snapshot_year", F.explode("links").alias("linked_page"))
+    # explode_outer: an inner explode makes the optimizer infer a size(links) > 0
+    # filter and push it below the projection that extracts the links, which
+    # would extract them twice.
+    return snapshots.select("id", "title", "snapshot_year", F.explode_outer("links").alias("linked_page")).where(
+        F.col("linked_page").isNotNull()
+    )
 
 
 def distinct_link_targets(snapshots: DataFrame, title: str | None = None) -> DataFrame:
@@ -39,8 +44,8 @@ def resolved_links(snapshots: DataFrame) -> DataFrame:
         F.col("title").alias("src_title"),
         F.col("revision_id").alias("src_revision_id"),
         "snapshot_year",
-        F.explode("links").alias("linked_page"),
-    ).withColumn("title_key", F.lower("linked_page"))
+        F.explode_outer("links").alias("linked_page"),
+    ).where(F.col("linked_page").isNotNull()).withColumn("title_key", F.lower("linked_page"))
     targets = snapshots.select(
         F.lower("title").alias("title_key"),
         "snapshot_year",

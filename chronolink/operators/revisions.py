@@ -40,11 +40,24 @@ def with_text_features(df: DataFrame, text_col: str = "text", keep_clean: bool =
     return out if keep_clean else out.drop("text_clean")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    Text features are CPU-heavy per row.  A small input read from a few large
+    Parquet row groups arrives in fewer partitions than there are cores; a
+    large input already has many more, and then this changes nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def revision_terms(revisions: DataFrame, text_col: str = "text") -> DataFrame:
     """``terms`` of every revision (clean, tokenize, remove stop words), other columns kept.
 
     The cleaned text is projected on its own first: tokenizing reads it three
     times, and array lambdas get no common-subexpression elimination.
     """
-    cleaned = revisions.withColumn("_text_clean", clean_text(text_col))
+    cleaned = spread(revisions).withColumn("_text_clean", clean_text(text_col))
     return cleaned.withColumn("terms", remove_stopwords(tokenize("_text_clean"))).drop("_text_clean")

@@ -20,12 +20,22 @@ DEFAULT_VOCABULARY_SIZE = 1 << 18  # 262,144 terms
 
 
 def term_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """``term, term_count, doc_count`` over every row of ``df``."""
-    return (
-        with_term_counts(df.select(terms_col), terms_col, "_counts")
-        .select(F.explode("_counts").alias("term", "n"))
-        .groupBy("term")
-        .agg(F.sum("n").alias("term_count"), F.count(F.lit(1)).alias("doc_count"))
+    """``term, term_count, doc_count`` over every row of ``df``.
+
+    Each row's terms are sorted and exploded with their positions; an element
+    that differs from its predecessor is the term's first occurrence in the
+    row, so one grouped count gives both totals.  Everything stays in native,
+    code-generated expressions with map-side partial aggregation.
+    ``posexplode_outer`` keeps the optimizer from copying the whole term
+    pipeline into an inferred ``size(...) > 0`` filter.
+    """
+    sorted_terms = df.select(F.sort_array(terms_col).alias("_sorted"))
+    exploded = sorted_terms.select("_sorted", F.posexplode_outer("_sorted").alias("_pos", "term")).where(
+        F.col("term").isNotNull()
+    )
+    first = (F.col("_pos") == 0) | (F.element_at("_sorted", F.col("_pos")) != F.col("term"))
+    return exploded.groupBy("term").agg(
+        F.count(F.lit(1)).alias("term_count"), F.count(F.when(first, 1)).alias("doc_count")
     )
 
 
@@ -73,10 +83,10 @@ def restrict_counts(df: DataFrame, key_cols: list[str], vocabulary: Vocabulary,
     """
     if vocabulary.complete:
         return df
-    entries = df.select(*key_cols, F.explode(map_col).alias("term", "n"))
+    entries = df.select(*key_cols, F.explode_outer(map_col).alias("term", "n")).where(F.col("term").isNotNull())
     kept = entries.join(vocabulary.terms.select("term"), "term", "left_semi")
     regrouped = kept.groupBy(*key_cols).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("term", "n")))).alias("_restricted")
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "n")))).alias("_restricted")
     )
     empty = F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<bigint>"))
     cols = [F.coalesce("_restricted", empty).alias(map_col) if c == map_col else F.col(c) for c in df.columns]
