@@ -31,31 +31,33 @@ def link_jaccard(links_a, links_b) -> Column:
     return set_jaccard(F.transform(as_col(links_a), F.lower), F.transform(as_col(links_b), F.lower))
 
 
-def _norm(counts: Column) -> Column:
-    return F.sqrt(F.aggregate(F.map_values(counts), F.lit(0.0), lambda acc, v: acc + v.cast("double") * v))
+def vector_norm(counts) -> Column:
+    """Euclidean norm of a ``map<string, number>`` count vector."""
+    return F.sqrt(F.aggregate(F.map_values(as_col(counts)), F.lit(0.0), lambda acc, v: acc + v.cast("double") * v))
 
 
 def sparse_dot(counts_a, counts_b) -> Column:
     """Dot product of two ``map<string, number>`` count vectors.
 
-    The two entry lists are concatenated and sorted by term, so equal terms
-    become neighbours; each entry is paired with its successor (``zip_with``)
-    and the products of equal neighbours are summed.  O((n + m) log(n + m))
-    inside the row, instead of a linear map lookup per term.
+    ``map_zip_with`` aligns the two maps by key with a hash index (linear in
+    the two sizes); keys present on one side only contribute 0.
     """
-    merged = F.sort_array(F.concat(F.map_entries(as_col(counts_a)), F.map_entries(as_col(counts_b))))
-    successor = F.slice(merged, 2, F.greatest(F.size(merged), F.lit(1)))
-    products = F.zip_with(
-        merged,
-        successor,
-        lambda x, y: F.when(x["key"] == y["key"], x["value"].cast("double") * y["value"]).otherwise(F.lit(0.0)),
+    products = F.map_zip_with(
+        as_col(counts_a),
+        as_col(counts_b),
+        lambda k, x, y: F.coalesce(x.cast("double") * y, F.lit(0.0)),
     )
-    return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
+    return F.aggregate(F.map_values(products), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def cosine_from_parts(dot, norm_a, norm_b) -> Column:
+    """Cosine from a dot product and the two norms; NULL when either norm is 0."""
+    return F.try_divide(as_col(dot), as_col(norm_a) * as_col(norm_b))
 
 
 def cosine_similarity(counts_a, counts_b) -> Column:
     """Cosine of two raw term-count maps (no IDF weighting); NULL when either is empty."""
-    return F.try_divide(sparse_dot(counts_a, counts_b), _norm(as_col(counts_a)) * _norm(as_col(counts_b)))
+    return cosine_from_parts(sparse_dot(counts_a, counts_b), vector_norm(counts_a), vector_norm(counts_b))
 
 
 def composite_similarity(text_jaccard, link_jaccard_, cosine) -> Column:
