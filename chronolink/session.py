@@ -17,7 +17,13 @@ from pyspark.sql import SparkSession
 def build_session(app: str = "chronolink", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, ANSI, adaptive execution
-    with skew-join splitting, and no web UI."""
+    with skew-join splitting, and no web UI.
+
+    Several stages are CPU-heavy per row while their shuffle input is small in
+    bytes (pairs of ids joined to term sets, pages joined to their texts), so
+    adaptive coalescing may merge partitions down to 64 KB instead of the
+    default 1 MB; large shuffles still coalesce to the advisory 64 MB.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -26,6 +32,7 @@ def build_session(app: str = "chronolink", master: str | None = None, shuffle_pa
         "spark.sql.ansi.enabled": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
