@@ -51,10 +51,10 @@ GRAPHDB_NODES = "outputs/graphdb/nodes"
 GRAPHDB_EDGES = "outputs/graphdb/edges"
 
 
-def _write_once(spark: SparkSession, df: DataFrame, path: str, header: bool) -> None:
+def _write_once(spark: SparkSession, df: DataFrame, path: str, header: bool, single_file: bool = True) -> None:
     """Write a report unless an earlier run already committed it."""
     if not is_complete(spark, path):
-        write_report(df, path, header=header, replace=True)
+        write_report(df, path, header=header, single_file=single_file, replace=True)
 
 
 def run_snapshot_job_on_pages(
@@ -68,7 +68,8 @@ def run_snapshot_job_on_pages(
     """Gate, report and snapshot ``pages``; returns the snapshots read back from ``out``."""
     base = out.rstrip("/")
     dups = duplicate_titles(pages)
-    _write_once(spark, dups, f"{base}/{DUPLICATES}", header=False)
+    # Repeated titles are not bounded by anything; per-year reports are.
+    _write_once(spark, dups, f"{base}/{DUPLICATES}", header=False, single_file=False)
     assert_unique_titles(dups)
 
     revisions = explode_revisions(pages)
@@ -105,12 +106,14 @@ def run_graph_job_on_snapshots(spark: SparkSession, snapshots: DataFrame, out: s
     edges = similarity_edges(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
 
     write_report(links_per_year(edges), f"{base}/{LINK_COUNT}", replace=True)
-    write_report(links_per_page(edges), f"{base}/{PAGE_LINKS}", replace=True)
-    write_report(links_per_page_year(edges), f"{base}/{LINK_TIME}", replace=True)
+    # Per-page reports grow with the wiki, so they keep Spark's partitioning;
+    # the per-year report has at most one row per snapshot year.
+    write_report(links_per_page(edges), f"{base}/{PAGE_LINKS}", single_file=False, replace=True)
+    write_report(links_per_page_year(edges), f"{base}/{LINK_TIME}", single_file=False, replace=True)
 
     ranks = pagerank_by_year(nodes, edges, **rank_kwargs).persist(StorageLevel.MEMORY_AND_DISK)
     named = named_ranks(ranks, nodes)
-    write_report(named, f"{base}/{RANK_TIME}", replace=True)
+    write_report(named, f"{base}/{RANK_TIME}", single_file=False, replace=True)
 
     export_graph_text(nodes, edges, ranks, f"{base}/{GRAPH_TEXT}")
     export_graphdb_nodes(nodes, f"{base}/{GRAPHDB_NODES}")
