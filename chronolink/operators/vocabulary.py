@@ -53,21 +53,38 @@ class Vocabulary:
         self.terms.unpersist()
 
 
+def count_cutoff(stats: DataFrame, size: int):
+    """The ``term_count`` of the ``size``-th most frequent term, or None when there are fewer terms.
+
+    Found from the histogram of count values (how many terms occur exactly
+    ``c`` times), whose length is bounded by the number of distinct counts,
+    not by the number of terms; a running sum over it in descending count order
+    locates the cutoff.
+    """
+    hist = stats.groupBy("term_count").agg(F.count(F.lit(1)).alias("terms"))
+    running = Window.orderBy(F.col("term_count").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = hist.withColumn("cum", F.sum("terms").over(running)).where(F.col("cum") >= size)
+    return reached.agg(F.max("term_count")).first()[0]
+
+
 def fit_vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE, terms_col: str = "terms") -> Vocabulary:
     """Fit the vocabulary on ``df[terms_col]``.
 
-    The ranked result has at most ``size`` rows, so numbering it in a single
-    ordered window is bounded whatever the corpus size.
+    Only terms at least as frequent as the ``size``-th one can be kept, so the
+    per-term table is first cut at that count (a distributed filter); the
+    ordered top-``size`` then sees the kept terms plus the ties at the cutoff,
+    never the whole long tail.  Numbering the at most ``size`` kept terms in a
+    single ordered window is bounded whatever the corpus size.
     """
     order = [F.col("term_count").desc(), F.col("term").asc()]
-    stats = term_statistics(df, terms_col)
-    ranked = stats.orderBy(*order).limit(size + 1).persist(StorageLevel.MEMORY_AND_DISK)
-    complete = ranked.count() <= size
-    kept = ranked.orderBy(*order).limit(size) if not complete else ranked
+    stats = term_statistics(df, terms_col).persist(StorageLevel.MEMORY_AND_DISK)
+    cutoff = count_cutoff(stats, size)
+    complete = cutoff is None or stats.count() <= size
+    kept = stats if complete else stats.where(F.col("term_count") >= cutoff).orderBy(*order).limit(size)
     terms = kept.withColumn("term_id", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")).select(
         "term", "term_id", "term_count", "doc_count"
     )
-    return Vocabulary(terms=terms, complete=complete)
+    return Vocabulary(terms=terms.persist(StorageLevel.MEMORY_AND_DISK), complete=complete)
 
 
 def build_vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE, terms_col: str = "terms") -> DataFrame:

@@ -187,3 +187,24 @@ def test_graphdb_and_gexf_exports(spark):
     assert sum(1 for r in elems if r["kind"] == "edge") == 3
     text = "".join(r["value"] + "\n" for r in spark.read.text(f"{base}/gexf").collect())
     assert "<x>" not in text and "&lt;x&gt;" in text
+
+
+def test_vocabulary_cap_matches_sorted_counts(spark):
+    import random
+    from collections import Counter
+
+    from chronolink.operators.vocabulary import fit_vocabulary
+
+    rnd = random.Random(5)
+    docs = [[f"w{min(int(rnd.expovariate(0.3)), 30)}" for _ in range(rnd.randint(0, 25))] for _ in range(60)]
+    docs.append([""])
+    df = spark.createDataFrame([(d,) for d in docs], "terms array<string>")
+    counts = Counter(t for d in docs for t in d)
+    docs_with = Counter(t for d in docs for t in set(d))
+    ranked = sorted(counts, key=lambda t: (-counts[t], t))
+    for size in (1, 5, 7, len(ranked), len(ranked) + 3):
+        vocab = fit_vocabulary(df, size)
+        got = [(r["term"], r["term_id"], r["term_count"], r["doc_count"]) for r in vocab.terms.orderBy("term_id").collect()]
+        expected = [(t, i, counts[t], docs_with[t]) for i, t in enumerate(ranked[:size])]
+        assert got == expected
+        assert vocab.complete == (size >= len(ranked))
