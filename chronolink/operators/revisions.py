@@ -47,10 +47,13 @@ def spread(df: DataFrame) -> DataFrame:
     Parquet row groups arrives in fewer partitions than there are cores; a
     large input already has many more, and then this changes nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the input as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def revision_terms(revisions: DataFrame, text_col: str = "text") -> DataFrame:
