@@ -143,3 +143,31 @@ def snapshot_changes_by_year(snapshots: DataFrame, years: DataFrame) -> DataFram
         )
         .orderBy("snapshot_year")
     )
+
+
+def link_lifetimes(edges: DataFrame) -> DataFrame:
+    """Per page-to-page link: the first and last snapshot year it exists and the number of years present.
+
+    Parallel edges and different link texts of one (src, dst) pair count as
+    one link per year.  One grouped aggregation keyed by the pair.
+    """
+    return (
+        edges.select("src", "dst", "snapshot_year")
+        .groupBy("src", "dst")
+        .agg(
+            F.min("snapshot_year").alias("first_year"),
+            F.max("snapshot_year").alias("last_year"),
+            F.count_distinct("snapshot_year").alias("years_present"),
+        )
+    )
+
+
+def rank_volatility(ranks: DataFrame) -> DataFrame:
+    """Per page: ranked years, lowest, highest and mean rank, and the rank's population standard deviation."""
+    return ranks.groupBy("id").agg(
+        F.count(F.lit(1)).alias("ranked_years"),
+        F.min("rank").alias("min_rank"),
+        F.max("rank").alias("max_rank"),
+        F.avg("rank").alias("mean_rank"),
+        F.stddev_pop("rank").alias("rank_stddev"),
+    )

@@ -482,3 +482,15 @@ def top_ranked_pages_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, edges = _nodes_and_links(spark, data_dir)
     named = graph_ops.named_ranks(graph_ops.pagerank_by_year(nodes, edges), nodes)
     return graph_ops.top_ranked_pages_per_year(named)
+
+
+def link_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each page-to-page link lives across the yearly snapshots."""
+    _, edges = _nodes_and_links(spark, data_dir)
+    return reports.link_lifetimes(edges)
+
+
+def rank_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each page's yearly PageRank moves over the ranked years."""
+    nodes, edges = _nodes_and_links(spark, data_dir)
+    return reports.rank_volatility(graph_ops.pagerank_by_year(nodes, edges))

@@ -208,3 +208,14 @@ def test_vocabulary_cap_matches_sorted_counts(spark):
         expected = [(t, i, counts[t], docs_with[t]) for i, t in enumerate(ranked[:size])]
         assert got == expected
         assert vocab.complete == (size >= len(ranked))
+
+
+def test_link_lifetimes_and_rank_volatility(spark):
+    edges = spark.createDataFrame(
+        [(1, 2, 2007), (1, 2, 2007), (1, 2, 2010), (2, 1, 2008)], "src long, dst long, snapshot_year int"
+    )
+    got = {(r["src"], r["dst"]): tuple(r)[2:] for r in reports.link_lifetimes(edges).collect()}
+    assert got == {(1, 2): (2007, 2010, 2), (2, 1): (2008, 2008, 1)}
+    ranks = spark.createDataFrame([(1, 1.0, 2007), (1, 3.0, 2008), (2, 2.0, 2007)], "id long, rank double, snapshot_year int")
+    vol = {r["id"]: tuple(r)[1:] for r in reports.rank_volatility(ranks).collect()}
+    assert vol == {1: (2, 1.0, 3.0, 2.0, 1.0), 2: (1, 2.0, 2.0, 2.0, 0.0)}
