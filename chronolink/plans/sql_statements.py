@@ -13,11 +13,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The SQL statement of query ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def query_sql_names() -> list[str]:
     """Names of the queries that have a SQL statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
