@@ -1,0 +1,34 @@
+"""Connected components of a graph that no single machine has to hold."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chronolink.llm.frames import frozen
+
+#: Rounds after which a graph that still changes is reported; each at least halves path lengths.
+MOST_ROUNDS = 60
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root`` (smallest node it is connected with) for all nodes but the roots.
+
+    ``edges`` has the long columns ``a`` and ``b``; loops and repeated edges do no harm.
+    Alternates two steps until nothing changes: every node's larger neighbours, then its smaller
+    ones, are tied to the smallest neighbour.  Minima are combined before shuffles.
+    """
+    now = frozen(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    seen = None
+    for _ in range(MOST_ROUNDS):
+        state = tuple(now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+        if state == seen:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        seen = state
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        tied = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
+        now = frozen(tied.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+    raise ValueError(f"components still change after {MOST_ROUNDS} rounds")
