@@ -77,8 +77,9 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     task passes on one row per text at most, since the rank filter is applied there too.
     """
     frequent = _frequent(_digests(docs, id_col, text_col), id_col, share)
-    winners = frequent.select("_digest", F.lit(True).alias("_settled"), F.col(f"_winner.{id_col}").alias("_keep"))
-    marked = docs.withColumn("_digest", text_digest(whole_text(text_col))).join(F.broadcast(winners), "_digest", "left")
-    left = marked.filter(F.col("_settled").isNull() | F.col(id_col).eqNullSafe(F.col("_keep")))
-    order = Window.partitionBy("_digest").orderBy(F.col(id_col).asc_nulls_last())
-    return left.withColumn("_rank", F.row_number().over(order)).filter("_rank = 1").select(*docs.columns)
+    winners = frequent.select("_digest", F.lit(True).alias("settled"), F.col(f"_winner.{id_col}").alias("keep"))
+    rows = docs.select(F.struct("*").alias("doc"), text_digest(whole_text(text_col)).alias("_digest"))
+    doc_id = F.col(f"doc.{id_col}")
+    left = rows.join(F.broadcast(winners), "_digest", "left").filter(F.col("settled").isNull() | doc_id.eqNullSafe(F.col("keep")))
+    order = Window.partitionBy("_digest").orderBy(doc_id.asc_nulls_last())
+    return left.withColumn("rank", F.row_number().over(order)).filter("rank = 1").select("doc.*")

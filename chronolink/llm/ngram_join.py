@@ -71,7 +71,7 @@ def band_hashes(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, bands: int, rows: int) -> DataFrame:
-    """Per row: id, hash of the text, fingerprint of its n-gram set, set size and band hashes."""
+    """Per row: id, hash of id and text, fingerprint of its n-gram set, set size and band hashes."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["_text"]):
@@ -86,7 +86,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, bands: in
                 ], names=[id_col, "_hash", "print", "grams", "bands"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), F.xxhash64(text_col).alias("_hash"), whole_text(text_col).alias("_text")).mapInArrow(
+    return docs.select(F.col(id_col), F.xxhash64(id_col, text_col).alias("_hash"), whole_text(text_col).alias("_text")).mapInArrow(
         sketch, f"`{id_col}` {kind}, _hash long, print binary, grams long, bands array<long>")
 
 
@@ -170,7 +170,7 @@ def _links(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str, word
     places = frozen(dealt.groupBy("node").agg(F.collect_list(F.struct("band", "value", "i", "j", "side_a", "side_b")).alias("at")))
     wanted = classes.join(places, "node").select(
         F.col(id_col).alias("_id"), F.col("_hash").alias("_wanted"), "node", "size", "bands", "at")
-    texts = docs.select(F.col(id_col), whole_text(text_col).alias("_text"), F.xxhash64(text_col).alias("_hash"))
+    texts = docs.select(F.col(id_col), whole_text(text_col).alias("_text"), F.xxhash64(id_col, text_col).alias("_hash"))
     chosen = texts.join(wanted, texts[id_col].eqNullSafe(wanted["_id"]) & (texts["_hash"] == wanted["_wanted"])).select(
         "node", "size", "bands", "at", "_text")
 
@@ -187,15 +187,8 @@ def _links(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str, word
         "band", "value", "i", "j").applyInArrow(_compare(threshold), "node long, links long, root long")
 
 
-def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
-                      threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """One row per document: ``id_col``, ``class_id``, ``n_links`` and ``stays``.
-
-    ``n_links`` is the number of other documents with a similarity of at least ``threshold``.
-    ``class_id`` is the smallest id among all documents that are linked with it directly or through others,
-    and ``stays`` is true for one row of each such class, that with this id.  Texts without
-    words are equal to each other.  Null texts count as empty, null ids as the largest.
-    """
+def _classified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int, threshold: float, recall: float) -> DataFrame:
+    """What ``similar_documents`` returns, and ``_hash``."""
     bands, rows = choose_bands(threshold, recall)
     sketches = frozen(_sketches(docs, id_col, text_col, words, bands, rows).withColumn("_row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col), F.col("_row"), F.col("_hash"))).alias("first")
@@ -211,5 +204,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     named = linked.join(heads, "root").select(
         "print", F.col(f"head.{id_col}").alias("class_id"), F.col("head.node").alias("_head"),
         (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"))
-    return sketches.select(F.col(id_col), "_row", "print").join(named, "print").select(
-        F.col(id_col), "class_id", "n_links", (F.col("_row") == F.col("_head")).alias("stays"))
+    return sketches.select(F.col(id_col), "_hash", "_row", "print").join(named, "print").select(
+        F.col(id_col), "class_id", "n_links", (F.col("_row") == F.col("_head")).alias("stays"), "_hash")
+
+
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
+                      threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """One row per document: ``id_col``, ``class_id``, ``n_links`` and ``stays``.
+
+    ``n_links`` is the number of other documents with a similarity of at least ``threshold``.
+    ``class_id`` is the smallest id among all documents that are linked with it directly or through others,
+    and ``stays`` is true for one row of each such class, that with this id.  Texts without
+    words are equal to each other.  Null texts count as empty, null ids as the largest.
+    """
+    return _classified(docs, id_col, text_col, words, threshold, recall).drop("_hash")
+
+
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
+                 threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """``docs`` with the one row of each class of similar documents that stays, all columns as they were."""
+    kept = _classified(docs, id_col, text_col, words, threshold, recall).filter("stays").select("_hash")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("_hash"))
+    return rows.join(kept, "_hash", "leftsemi").dropDuplicates(["_hash"]).select("doc.*")

@@ -140,13 +140,13 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text_col: str
     """
     key = default_key() if key is None else key
     redrawn = redrawn_entities(docs, key, text_col)
-    text = F.col(text_col)
-    marked = docs.withColumn("_text_hash", F.xxhash64(text))
+    text = F.col(f"doc.{text_col}")
+    marked = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("_text_hash"))
     if redrawn.isEmpty():
         marked = marked.withColumn("_draws", F.lit(None).cast("map<string,int>"))
     else:
-        kinds = F.transform(mentions(text), lambda m: F.struct(_kind(m).alias("kind"), _identity(m, _kind(m)).alias("identity")))
-        holders = marked.select("_text_hash", F.explode(F.array_distinct(kinds)).alias("e")).select("_text_hash", "e.*").distinct()
+        kinds = F.transform(mentions(whole_text(text_col)), lambda m: F.struct(_kind(m).alias("kind"), _identity(m, _kind(m)).alias("identity")))
+        holders = docs.select(F.xxhash64(text_col).alias("_text_hash"), F.explode(F.array_distinct(kinds)).alias("e")).select("_text_hash", "e.*").distinct()
         draws = holders.join(redrawn, ["kind", "identity"]).groupBy("_text_hash").agg(F.map_from_entries(F.collect_set(
             F.struct(F.concat_ws(":", "kind", "identity"), "draw"))).alias("_draws"))
         marked = marked.join(draws, "_text_hash", "left")
@@ -160,4 +160,4 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text_col: str
     parts = F.zip_with(F.split(text, ANY, -1), mentions(text),
                        lambda part, mention: F.concat(part, F.coalesce(replacement(mention), F.lit(""))))
     changed = F.when(text.rlike(ANY), F.array_join(parts, "")).otherwise(text)
-    return marked.withColumn(text_col, changed).select(*docs.columns)
+    return marked.select(*[changed.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
