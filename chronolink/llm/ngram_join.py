@@ -187,7 +187,7 @@ def _links(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str, word
         "band", "value", "i", "j").applyInArrow(_compare(threshold), "node long, links long, root long")
 
 
-def _classified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int, threshold: float, recall: float) -> DataFrame:
+def _classified(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float, recall: float) -> DataFrame:
     """What ``similar_documents`` returns, and ``_hash``."""
     bands, rows = choose_bands(threshold, recall)
     sketches = frozen(_sketches(docs, id_col, text_col, words, bands, rows).withColumn("_row", F.monotonically_increasing_id()))
