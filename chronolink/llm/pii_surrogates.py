@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from chronolink.llm.frames import frozen, whole_text
 
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 MALE, FEMALE = r"Mr|Herr|Señor|Г-н", r"Mrs|Ms|Frau|Señora|Mme|Г-жа"
 NAME = rf"(?<!\w)(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 #: Every kind in one pattern, so that one walk over a text finds all mentions.
-ANY = f"{EMAIL}|{IPV4}|{CARD}|{PHONE}|{NAME}"
+ANY = rf"{EMAIL}|(?=[\d(+])(?:{IPV4}|{CARD}|{PHONE})|{NAME}"
+#: Found in every text with a mention, and much faster to look for.
+HINT = rf"@|\+\d|\d[\d .()-]{{5}}|{FEMALE}|{MALE}"
 
 #: Syllables that invented names are made of, sixteen for each script.
 LATIN = "ba do ke li mo na pe ri so ta ve wi za lu fe go".split()
@@ -31,6 +33,8 @@ CYRILLIC = "ба до ке ли мо на пе ри со та ве ви за л
 
 #: Draws after which unsolvable collisions are reported.
 MOST_DRAWS = 20
+#: Up to so many texts with a redrawn surrogate, these are broadcast; beyond, texts are shuffled to them.
+MOST_BROADCAST = 50_000
 
 
 def default_key() -> str:
@@ -100,7 +104,7 @@ def _written(mention: Column, kind: Column, surrogate: Column) -> Column:
 
 def mentions(text: Column) -> Column:
     """All mentions of personal data in a text, in order."""
-    return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def count_mentions(text_col: str = "text") -> Column:
@@ -147,9 +151,9 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text_col: str
     else:
         kinds = F.transform(mentions(whole_text(text_col)), lambda m: F.struct(_kind(m).alias("kind"), _identity(m, _kind(m)).alias("identity")))
         holders = docs.select(F.xxhash64(text_col).alias("_text_hash"), F.explode(F.array_distinct(kinds)).alias("e")).select("_text_hash", "e.*").distinct()
-        draws = holders.join(redrawn, ["kind", "identity"]).groupBy("_text_hash").agg(F.map_from_entries(F.collect_set(
-            F.struct(F.concat_ws(":", "kind", "identity"), "draw"))).alias("_draws"))
-        marked = marked.join(draws, "_text_hash", "left")
+        draws = frozen(holders.join(redrawn, ["kind", "identity"]).groupBy("_text_hash").agg(F.map_from_entries(F.collect_set(
+            F.struct(F.concat_ws(":", "kind", "identity"), "draw"))).alias("_draws")))
+        marked = marked.join(F.broadcast(draws) if draws.count() <= MOST_BROADCAST else draws, "_text_hash", "left")
 
     def replacement(mention: Column) -> Column:
         kind = _kind(mention)
@@ -159,5 +163,5 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text_col: str
 
     parts = F.zip_with(F.split(text, ANY, -1), mentions(text),
                        lambda part, mention: F.concat(part, F.coalesce(replacement(mention), F.lit(""))))
-    changed = F.when(text.rlike(ANY), F.array_join(parts, "")).otherwise(text)
+    changed = F.when(text.rlike(HINT), F.array_join(parts, "")).otherwise(text)
     return marked.select(*[changed.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
