@@ -30,7 +30,9 @@ from chronolink.llm.text_arrays import SPACE, Block, blocks
 #: How byte-level vocabularies split text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Distinct words that a Python worker remembers before it starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
+#: Texts decoded at once.
+DECODED_ROWS = 256
 
 
 def byte_symbols() -> dict[str, int]:
@@ -43,26 +45,44 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class BytePairs:
-    """A vocabulary with its merges."""
+def _read(path: str) -> tuple[dict, Callable[[str], bytes]]:
+    """A vocabulary file, and what turns its tokens into bytes."""
+    with open(path, encoding="utf-8") as f:
+        content = json.load(f)
+    symbols = byte_symbols()
+    return content, lambda token: bytes(symbols[c] for c in token)
+
+
+class TokenBytes:
+    """The bytes of all tokens in a row, with the offsets where each begins."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            content = json.load(f)
-        symbols = byte_symbols()
+        content, raw = _read(path)
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        tokens = {i: raw(t) for t, i in content["model"]["vocab"].items() if t not in special} | {i: t.encode() for t, i in special.items()}
+        parts = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in parts])])
+        self.bytes = np.frombuffer(b"".join(parts), np.uint8)
 
-        def raw(token: str) -> bytes:
-            return bytes(symbols[c] for c in token)
+    def decode_many(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts whose ids lie between the ``bounds``; broken characters become U+FFFD."""
+        lengths = self.offsets[ids + 1] - self.offsets[ids]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        data = self.bytes[np.repeat(self.offsets[ids] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[bounds[:-1]], ends[bounds[1:]])]
 
+
+class BytePairs:
+    """A vocabulary with its merges."""
+
+    def __init__(self, path: str):
+        content, raw = _read(path)
         ids = content["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        tokens = {i: raw(t) for t, i in ids.items() if t not in self.special} | {i: t.encode() for t, i in self.special.items()}
-        self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.length = {i: len(raw(t)) for t, i in ids.items() if t not in self.special}
         self.rank = {(ids[a], ids[b]): n for n, (a, b) in enumerate(merges)}
         self.made = {ids[a + b]: (ids[a], ids[b], n) for n, (a, b) in reversed(list(enumerate(merges)))}
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in self.tokens])])
-        self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.compatible: dict[tuple[int, int], bool] = {}
         self.automaton = ahocorasick.Automaton()
@@ -96,7 +116,7 @@ class BytePairs:
         """Ids of one word, as its merges in order would leave them."""
         matches: list[list[int]] = [[] for _ in word]
         for last, token in self.automaton.iter(word.decode("latin-1")):
-            matches[last + 1 - len(self.tokens[token])].append(token)
+            matches[last + 1 - self.length[token]].append(token)
         out: list[int] = []
         tried = [len(m) for m in matches]
         at = 0
@@ -105,7 +125,7 @@ class BytePairs:
             while tried[at]:
                 tried[at] -= 1
                 token = matches[at][tried[at]]
-                end = at + len(self.tokens[token])
+                end = at + self.length[token]
                 if not dead[end] and (not out or self.fits(out[-1], token)):
                     out.append(token)
                     at = end
@@ -116,11 +136,13 @@ class BytePairs:
                 if not out:
                     raise ValueError(f"the vocabulary has no tokens for {word!r}")
                 dead[at] = 1
-                at -= len(self.tokens[out.pop()])
+                at -= self.length[out.pop()]
         return out
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; the strings of special tokens in it become these tokens."""
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return self.encode_word(text.encode())  # one word, by the pattern above
         out: list[int] = []
         for part in self.split_special.split(text) if self.split_special else [text]:
             if part in self.special:
@@ -130,13 +152,6 @@ class BytePairs:
                     out += self.encode_word(word.encode())
         return out
 
-    def decode_many(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """The texts whose ids lie between the ``bounds``; broken characters become U+FFFD."""
-        lengths = self.offsets[ids + 1] - self.offsets[ids]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        data = self.bytes[np.repeat(self.offsets[ids] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[bounds[:-1]], ends[bounds[1:]])]
-
 
 class WordTable:
     """Ids of the words met so far, found by hash for a whole block of texts."""
@@ -210,9 +225,14 @@ def _shared_file(df: DataFrame, path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _encoder(name: str) -> tuple[BytePairs, WordTable]:
+def _encoder(name: str) -> WordTable:
     pairs = BytePairs(SparkFiles.get(name))
-    return pairs, WordTable(lambda words: [pairs.encode(w) for w in words])
+    return WordTable(lambda words: [pairs.encode(w) for w in words])
+
+
+@lru_cache(maxsize=2)
+def _decoder(name: str) -> TokenBytes:
+    return TokenBytes(SparkFiles.get(name))
 
 
 def with_column(schema, name: str, kind: str) -> str:
@@ -230,7 +250,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", vocabulary: str | None
     name = _shared_file(docs, vocabulary or default_vocabulary())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _encoder(name)[1]
+        table = _encoder(name)
         for batch in batches:
             for block in blocks(batch[text_col]):
                 ids, bounds = table.tokens(block, *spaced_words(block))
@@ -245,12 +265,13 @@ def decode_tokens(tokens: DataFrame, ids_col: str = "token_ids", vocabulary: str
     name = _shared_file(tokens, vocabulary or default_vocabulary())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _encoder(name)[0]
+        table = _decoder(name)
         for batch in batches:
-            lists = batch[ids_col]
-            bounds = lists.offsets.to_numpy()
-            texts = pairs.decode_many(lists.values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0])
-            yield replaced(batch, "decoded", pa.array(texts, pa.string()))
+            for first in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                bounds = part[ids_col].offsets.to_numpy()
+                texts = table.decode_many(part[ids_col].values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0])
+                yield replaced(part, "decoded", pa.array(texts, pa.string()))
 
     ids = F.coalesce(F.col(ids_col), F.array().cast("array<int>"))
     return tokens.withColumn(ids_col, ids).mapInArrow(decode, with_column(tokens.schema, "decoded", "string"))
