@@ -9,7 +9,6 @@ counts only if the stored string is the same.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -41,8 +40,7 @@ def _rule_file(rules: Iterable[tuple[str, str]]) -> bytes:
 
 def _share(spark: SparkSession, content: bytes) -> str:
     """Writes the file to the shared folder, gives it to all executors and returns its name there."""
-    name = f"url-rules-{hashlib.sha256(content).hexdigest()[:16]}"
-    target = f"{shared_work_dir(spark, 'url-rules')}/{name}"
+    target = shared_work_dir(spark, "url-rules")
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
@@ -51,7 +49,7 @@ def _share(spark: SparkSession, content: bytes) -> str:
     finally:
         out.close()
     spark.sparkContext.addFile(target)
-    return name
+    return target.rsplit("/", 1)[1]
 
 
 class RuleArray:
