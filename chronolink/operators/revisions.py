@@ -41,19 +41,16 @@ def with_text_features(df: DataFrame, text_col: str = "text", keep_clean: bool =
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+    """Round-robin ``df`` over the cluster's cores when its estimated size is below one scan partition a core.
 
-    Text features are CPU-heavy per row.  A small input read from a few large
-    Parquet row groups arrives in fewer partitions than there are cores; a
-    large input already has many more, and then this changes nothing.
+    Text features are CPU-heavy per row, and a small input can sit in few large
+    Parquet row groups.  The optimizer's estimate decides, so nothing runs here;
+    only the layout changes, never the rows.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) plan the input as it is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    spark = df.sparkSession
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if estimate < cores * 128 * 2**20 else df
 
 
 def revision_terms(revisions: DataFrame, text_col: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronolink.functions.text import with_term_counts
+from chronolink.functions.text import extract_links, with_term_counts
 from chronolink.operators.revisions import revision_terms, with_calendar, with_text_features
 from chronolink.operators.vocabulary import DEFAULT_VOCABULARY_SIZE, Vocabulary, fit_vocabulary, restrict_counts
 
@@ -71,10 +71,13 @@ def expand_to_years(versions: DataFrame, years: DataFrame, first: int = FIRST_YE
     return expanded.join(F.broadcast(years.select("snapshot_year")), "snapshot_year")
 
 
-def featured_versions(versions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Versions with ``tokens, terms, links`` and vocabulary-restricted ``term_freq``."""
+def featured_versions(versions: DataFrame, vocabulary: Vocabulary, fitted: bool = False) -> DataFrame:
+    """Versions with ``tokens, terms, links`` and vocabulary-restricted ``term_freq``.
+
+    ``fitted`` says that the vocabulary was fitted on the revisions of these versions.
+    """
     feats = with_term_counts(with_text_features(versions).drop("text"), "terms", "term_freq")
-    return restrict_counts(feats, VERSION_KEY, vocabulary)
+    return restrict_counts(feats, VERSION_KEY, vocabulary, fitted=fitted)
 
 
 def snapshots_from_revisions(
@@ -89,15 +92,26 @@ def snapshots_from_revisions(
     The vocabulary is fitted on the terms of every revision (repeats included)
     unless one is given.
     """
-    if vocabulary is None:
+    fitted = vocabulary is None
+    if fitted:
         vocabulary = fit_vocabulary(revision_terms(revisions), size)
     dated = with_calendar(revisions)
     versions = page_versions(dated, last)
     years = snapshot_years(versions.select("revision_year"), first, last)
-    expanded = expand_to_years(featured_versions(versions, vocabulary), years, first, last)
+    expanded = expand_to_years(featured_versions(versions, vocabulary, fitted), years, first, last)
     return expanded.select(*SNAPSHOT_COLUMNS)
 
 
+def link_snapshots(revisions: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+    """Yearly snapshots with their links only: no tokens, terms or term counts, and no vocabulary."""
+    versions = page_versions(with_calendar(revisions), last)
+    years = snapshot_years(versions.select("revision_year"), first, last)
+    linked = versions.withColumn("links", extract_links("text")).drop("text")
+    return expand_to_years(linked, years, first, last).select(
+        "id", "title", "revision_id", "revision_date", "snapshot_year", "links"
+    )
+
+
 def yearly_snapshots(pages: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR,
                      size: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
     """Yearly snapshots of a nested page dump."""

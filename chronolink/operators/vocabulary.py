@@ -43,7 +43,8 @@ def term_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:
 class Vocabulary:
     """The kept terms and whether they are all terms of the corpus.
 
-    When ``complete`` no count map needs filtering, which saves a shuffle.
+    When ``complete``, count maps of the rows it was fitted on need no filtering,
+    which saves a shuffle.  Other rows can hold terms outside it.
     """
 
     terms: DataFrame
@@ -92,13 +93,15 @@ def build_vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE, terms_c
     return fit_vocabulary(df, size, terms_col).terms
 
 
-def restrict_counts(df: DataFrame, key_cols: list[str], vocabulary: Vocabulary, map_col: str = "term_freq") -> DataFrame:
+def restrict_counts(df: DataFrame, key_cols: list[str], vocabulary: Vocabulary, map_col: str = "term_freq",
+                    fitted: bool = False) -> DataFrame:
     """Drop map entries whose term is outside the vocabulary.
 
-    Rows of ``df`` must be unique on ``key_cols``.  A complete vocabulary keeps
-    every term, so the map is returned as it is, with no shuffle.
+    Rows of ``df`` must be unique on ``key_cols``.  ``fitted`` says that the
+    vocabulary was fitted on these very rows; if it is complete, it then holds
+    all their terms and the map is returned as it is, with no shuffle.
     """
-    if vocabulary.complete:
+    if fitted and vocabulary.complete:
         return df
     entries = df.select(*key_cols, F.explode_outer(map_col).alias("term", "n")).where(F.col("term").isNotNull())
     kept = entries.join(vocabulary.terms.select("term"), "term", "left_semi")
@@ -110,6 +113,7 @@ def restrict_counts(df: DataFrame, key_cols: list[str], vocabulary: Vocabulary,
     return df.join(regrouped, key_cols, "left").select(*cols)
 
 
-def term_frequencies(df: DataFrame, vocabulary: Vocabulary, key_cols: list[str], terms_col: str = "terms") -> DataFrame:
+def term_frequencies(df: DataFrame, vocabulary: Vocabulary, key_cols: list[str], terms_col: str = "terms",
+                     fitted: bool = False) -> DataFrame:
     """Add ``term_freq``: counts of the row's vocabulary terms (no zero entries)."""
-    return restrict_counts(with_term_counts(df, terms_col, "term_freq"), key_cols, vocabulary)
+    return restrict_counts(with_term_counts(df, terms_col, "term_freq"), key_cols, vocabulary, fitted=fitted)

@@ -2,8 +2,9 @@
 
 ``run_snapshot_job``: page dump -> title gate -> revision report -> yearly
 snapshots (Parquet, partitioned by year).  It can be re-run with the same
-arguments after a failure at any point: outputs already committed (their
-``_SUCCESS`` marker present) are kept, anything else is rewritten whole.
+arguments after a failure at any point: committed reports and finished snapshot
+years are kept, anything else is rewritten whole.  An output folder belongs to
+the run that started it; a run on another input or with other arguments is refused.
 
 ``run_graph_job``: snapshots -> scored edges -> link reports, yearly ranks,
 text exports and graph-database import files.  Re-running replaces every
@@ -12,10 +13,12 @@ output.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronolink.operators.graph import named_ranks, pagerank_by_year
 from chronolink.operators.links import page_nodes
@@ -33,7 +36,7 @@ from chronolink.operators.snapshots import FIRST_YEAR, LAST_YEAR, snapshots_from
 from chronolink.operators.vocabulary import DEFAULT_VOCABULARY_SIZE
 from chronolink.sources.dump import read_page_dump
 from chronolink.sources.exports import export_graph_text, export_graphdb_edges, export_graphdb_nodes
-from chronolink.sources.fs import is_complete
+from chronolink.sources.fs import exists, is_complete, read_text, size_of, write_text
 from chronolink.sources.reports import write_report
 from chronolink.sources.snapshots import read_snapshots, write_snapshots
 
@@ -41,6 +44,8 @@ from chronolink.sources.snapshots import read_snapshots, write_snapshots
 DUPLICATES = "outputs/dup"
 REVISION_YEARS = "outputs/revision_year"
 SNAPSHOTS = "snapshots"
+RUN_RECORD = "run.json"
+FINISHED_YEARS = "finished_years"
 LINK_COUNT = "outputs/linkCount"
 PAGE_LINKS = "outputs/page_d"
 LINK_TIME = "outputs/linkTime"
@@ -51,6 +56,34 @@ GRAPHDB_NODES = "outputs/graphdb/nodes"
 GRAPHDB_EDGES = "outputs/graphdb/edges"
 
 
+class ForeignOutputError(ValueError):
+    """An output folder that holds the results of another run."""
+
+
+def describe_run(spark: SparkSession, dump_path: str, first: int = FIRST_YEAR, last: int = LAST_YEAR,
+                 size: int = DEFAULT_VOCABULARY_SIZE) -> dict:
+    """What tells one snapshot run from another: its input and arguments."""
+    return {"input": dump_path, "bytes": size_of(spark, dump_path), "first": first, "last": last, "size": size}
+
+
+def claim_output(spark: SparkSession, out: str, run: dict) -> None:
+    """Record ``run`` as the owner of ``out``; fails when another run owns it or its results are unclaimed."""
+    record = f"{out.rstrip('/')}/{RUN_RECORD}"
+    if exists(spark, record):
+        if json.loads(read_text(spark, record)) != run:
+            raise ForeignOutputError(f"{out} belongs to another run; choose a new folder")
+    elif exists(spark, f"{out.rstrip('/')}/{SNAPSHOTS}") or exists(spark, f"{out.rstrip('/')}/outputs"):
+        raise ForeignOutputError(f"{out} holds results of an unknown run; choose a new folder")
+    else:
+        write_text(spark, record, json.dumps(run))
+
+
+def mark_finished(spark: SparkSession, out: str, years: list[int]) -> None:
+    """Record snapshot years as completely written."""
+    for year in years:
+        write_text(spark, f"{out.rstrip('/')}/{FINISHED_YEARS}/{year}", "")
+
+
 def _write_once(spark: SparkSession, df: DataFrame, path: str, header: bool, single_file: bool = True) -> None:
     """Write a report unless an earlier run already committed it."""
     if not is_complete(spark, path):
@@ -64,9 +97,15 @@ def run_snapshot_job_on_pages(
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
     size: int = DEFAULT_VOCABULARY_SIZE,
+    run: dict | None = None,
 ) -> DataFrame:
-    """Gate, report and snapshot ``pages``; returns the snapshots read back from ``out``."""
+    """Gate, report and snapshot ``pages``; returns the snapshots read back from ``out``.
+
+    ``run`` identifies input and arguments.  Without it the run can't be told from
+    others, so ``out`` must be new or claimed by such a run before.
+    """
     base = out.rstrip("/")
+    claim_output(spark, base, run or {"input": None, "first": first, "last": last, "size": size})
     dups = duplicate_titles(pages)
     # Repeated titles are not bounded by anything; per-year reports are.
     _write_once(spark, dups, f"{base}/{DUPLICATES}", header=False, single_file=False)
@@ -76,15 +115,19 @@ def run_snapshot_job_on_pages(
     _write_once(spark, revisions_per_year(with_calendar(revisions)), f"{base}/{REVISION_YEARS}", header=True)
 
     target = f"{base}/{SNAPSHOTS}"
-    if not is_complete(spark, target):
+    years = [y for y in range(first, last + 1) if not exists(spark, f"{base}/{FINISHED_YEARS}/{y}")]
+    if years:
         snapshots = snapshots_from_revisions(revisions, None, first, last, size)
-        write_snapshots(snapshots, target, replace=True)
+        write_snapshots(snapshots.where(F.col("snapshot_year").isin(years)), target, replace=True)
+        mark_finished(spark, base, years)
     return read_snapshots(spark, target)
 
 
 def run_snapshot_job(spark: SparkSession, dump_path: str, out: str, **kwargs) -> DataFrame:
     """The snapshot job on a Parquet page dump at ``dump_path``."""
-    return run_snapshot_job_on_pages(spark, read_page_dump(spark, dump_path), out, **kwargs)
+    return run_snapshot_job_on_pages(
+        spark, read_page_dump(spark, dump_path), out, run=describe_run(spark, dump_path, **kwargs), **kwargs
+    )
 
 
 @dataclass

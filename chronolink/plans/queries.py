@@ -31,7 +31,7 @@ from chronolink.operators.revisions import explode_revisions as _explode
 from chronolink.operators.revisions import revision_terms, with_calendar
 from chronolink.operators.similarity import similarity_edges as _similarity_edges
 from chronolink.operators.snapshots import snapshot_years as _snapshot_years
-from chronolink.operators.snapshots import snapshots_from_revisions
+from chronolink.operators.snapshots import link_snapshots, snapshots_from_revisions
 from chronolink.operators.vocabulary import fit_vocabulary, term_frequencies as _term_frequencies
 from chronolink.plans import jobs
 from chronolink.session import shared_work_dir
@@ -59,6 +59,11 @@ def snapshots_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots_from_revisions(revisions_of(spark, data_dir))
 
 
+def link_snapshots_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots for queries that read links and titles only."""
+    return link_snapshots(revisions_of(spark, data_dir))
+
+
 def edges_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return _similarity_edges(snapshots_of(spark, data_dir))
 
@@ -107,7 +112,7 @@ def xml_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_export_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the graph-database export twice to one place; returns the edge file read back."""
     edges = edges_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    nodes = link_ops.page_nodes(snapshots_of(spark, data_dir))
+    nodes = link_ops.page_nodes(link_snapshots_of(spark, data_dir))
     out = shared_work_dir(spark, "graphdb")
     for _ in range(2):
         exports.export_graphdb_nodes(nodes, f"{out}/nodes")
@@ -149,12 +154,16 @@ def feed_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(spark, target)
 
 
+def _merged_link_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return link_snapshots(feed_ops.merged_revisions(feed_of(spark, data_dir), revisions_of(spark, data_dir)))
+
+
 def merged_links_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.links_per_year(link_ops.resolve_links(_merged_snapshots(spark, data_dir)))
+    return reports.links_per_year(link_ops.resolve_links(_merged_link_snapshots(spark, data_dir)))
 
 
 def merged_pagerank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = _merged_snapshots(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    snaps = _merged_link_snapshots(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     nodes = link_ops.page_nodes(snaps).select("id").distinct()
     return graph_ops.pagerank_by_year(nodes, link_ops.resolve_links(snaps))
 
@@ -212,7 +221,7 @@ def export_graph_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_graphdb_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     target = shared_work_dir(spark, "graphdb-nodes")
-    exports.export_graphdb_nodes(link_ops.page_nodes(snapshots_of(spark, data_dir)), target)
+    exports.export_graphdb_nodes(link_ops.page_nodes(link_snapshots_of(spark, data_dir)), target)
     return exports.read_graphdb_nodes(spark, target)
 
 
@@ -321,7 +330,7 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     revs = revision_terms(elements)
     vocabulary = fit_vocabulary(revs)
-    return _term_frequencies(revs, vocabulary, ["id", "pos"]).select("id", "revision_id", "term_freq")
+    return _term_frequencies(revs, vocabulary, ["id", "pos"], fitted=True).select("id", "revision_id", "term_freq")
 
 
 def revisions_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,24 +355,24 @@ def snapshot_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_changes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = snapshots_of(spark, data_dir).select("id", "title", "snapshot_year", "revision_id")
+    snaps = link_snapshots_of(spark, data_dir).select("id", "title", "snapshot_year", "revision_id")
     return reports.snapshot_changes_by_year(snaps, snaps.select("snapshot_year").distinct())
 
 
 def page_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_ops.page_nodes(snapshots_of(spark, data_dir))
+    return link_ops.page_nodes(link_snapshots_of(spark, data_dir))
 
 
 def explode_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_ops.explode_links(snapshots_of(spark, data_dir))
+    return link_ops.explode_links(link_snapshots_of(spark, data_dir))
 
 
 def distinct_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_ops.distinct_link_targets(snapshots_of(spark, data_dir))
+    return link_ops.distinct_link_targets(link_snapshots_of(spark, data_dir))
 
 
 def unresolved_links_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_ops.unresolved_links_per_year(snapshots_of(spark, data_dir))
+    return link_ops.unresolved_links_per_year(link_snapshots_of(spark, data_dir))
 
 
 def near_duplicate_pages_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +391,7 @@ def minhash_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_ops.resolve_links(snapshots_of(spark, data_dir))
+    return link_ops.resolve_links(link_snapshots_of(spark, data_dir))
 
 
 def similarity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,7 +442,7 @@ def reciprocal_links_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_churn_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = snapshots_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    snaps = link_snapshots_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return reports.edge_churn_by_year(link_ops.resolve_links(snaps), snaps.select("snapshot_year").distinct())
 
 
@@ -453,7 +462,7 @@ def year_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nodes_and_links(spark: SparkSession, data_dir: str):
-    snaps = snapshots_of(spark, data_dir).select("id", "title", "revision_id", "snapshot_year", "links")
+    snaps = link_snapshots_of(spark, data_dir).select("id", "title", "revision_id", "snapshot_year", "links")
     snaps = snaps.persist(StorageLevel.MEMORY_AND_DISK)
     return link_ops.page_nodes(snaps), link_ops.resolve_links(snaps)
 
