@@ -31,6 +31,8 @@ from chronolink.llm.text_arrays import SPACE, Block, blocks
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Distinct words that a Python worker remembers before it starts anew.
 MOST_WORDS = 500_000
+#: Pairs of tokens whose compatibility a Python worker remembers before it starts anew.
+MOST_PAIRS = 500_000
 #: Texts decoded at once.
 DECODED_ROWS = 256
 
@@ -109,13 +111,33 @@ class BytePairs:
                 (n := self.rank.get((a, b))) is not None and n < until_a and n <= until_b
                 for a, until_a in self._edge(left, 1) for b, until_b in self._edge(right, 0)
             )
+            if len(self.compatible) >= MOST_PAIRS:
+                self.compatible.clear()
             self.compatible[left, right] = known
         return known
 
+    def _longest(self, symbols: str) -> list[int] | None:
+        """The longest tokens one after another, where these cover the word and fit together."""
+        out: list[int] = []
+        end = 0
+        for last, token in self.automaton.iter_long(symbols):
+            end += self.length[token]
+            if end != last + 1 or out and not self.fits(out[-1], token):
+                return None
+            out.append(token)
+        return out if end == len(symbols) else None
+
     def encode_word(self, word: bytes) -> list[int]:
-        """Ids of one word, as its merges in order would leave them."""
+        """Ids of one word, as its merges in order would leave them.
+
+        Only one row of compatible tokens covers a word, so the longest ones need no second look
+        if they are such a row.
+        """
+        symbols = word.decode("latin-1")
+        if (found := self._longest(symbols)) is not None:
+            return found
         matches: list[list[int]] = [[] for _ in word]
-        for last, token in self.automaton.iter(word.decode("latin-1")):
+        for last, token in self.automaton.iter(symbols):
             matches[last + 1 - self.length[token]].append(token)
         out: list[int] = []
         tried = [len(m) for m in matches]
@@ -245,33 +267,48 @@ def replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([*(batch[n] for n in names), values], names=[*names, name])
 
 
+def _encode(batches: Iterator[pa.RecordBatch], text_col: str, name: str) -> Iterator[pa.RecordBatch]:
+    table = _encoder(name)
+    for batch in batches:
+        for block in blocks(batch[text_col]):
+            ids, bounds = table.tokens(block, *spaced_words(block))
+            values = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+            yield replaced(batch.slice(block.first, block.last - block.first), "token_ids", values)
+
+
+def _decode(batches: Iterator[pa.RecordBatch], ids_col: str, decoded_col: str, name: str) -> Iterator[pa.RecordBatch]:
+    table = _decoder(name)
+    for batch in batches:
+        for first in range(0, len(batch), DECODED_ROWS):
+            part = batch.slice(first, DECODED_ROWS)
+            bounds = part[ids_col].offsets.to_numpy()
+            texts = table.decode_many(part[ids_col].values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0])
+            yield replaced(part, decoded_col, pa.array(texts, pa.string()))
+
+
 def encode_texts(docs: DataFrame, text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of the whole text (null and empty texts: none)."""
     name = _shared_file(docs, vocabulary or default_vocabulary())
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _encoder(name)
-        for batch in batches:
-            for block in blocks(batch[text_col]):
-                ids, bounds = table.tokens(block, *spaced_words(block))
-                values = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                yield replaced(batch.slice(block.first, block.last - block.first), "token_ids", values)
-
-    return docs.withColumn(text_col, whole_text(text_col)).mapInArrow(encode, with_column(docs.schema, "token_ids", "array<int>"))
+    return docs.withColumn(text_col, whole_text(text_col)).mapInArrow(
+        lambda batches: _encode(batches, text_col, name), with_column(docs.schema, "token_ids", "array<int>"))
 
 
 def decode_tokens(tokens: DataFrame, ids_col: str = "token_ids", vocabulary: str | None = None) -> DataFrame:
     """``tokens`` with ``decoded``, the text of the ids (null counts as none)."""
     name = _shared_file(tokens, vocabulary or default_vocabulary())
+    ids = F.coalesce(F.col(ids_col), F.array().cast("array<int>"))
+    return tokens.withColumn(ids_col, ids).mapInArrow(
+        lambda batches: _decode(batches, ids_col, "decoded", name), with_column(tokens.schema, "decoded", "string"))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _decoder(name)
-        for batch in batches:
-            for first in range(0, len(batch), DECODED_ROWS):
-                part = batch.slice(first, DECODED_ROWS)
-                bounds = part[ids_col].offsets.to_numpy()
-                texts = table.decode_many(part[ids_col].values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0])
-                yield replaced(part, "decoded", pa.array(texts, pa.string()))
 
-    ids = F.coalesce(F.col(ids_col), F.array().cast("array<int>"))
-    return tokens.withColumn(ids_col, ids).mapInArrow(decode, with_column(tokens.schema, "decoded", "string"))
+def recode_texts(docs: DataFrame, text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
+    """``docs`` with ``token_ids``, and with each text replaced by what its ids decode to.
+
+    Both happen in one pass, so that an executor holds one set of Python workers and no text
+    travels back only to be decoded.  Null and empty texts have no ids and decode to an empty text.
+    """
+    name = _shared_file(docs, vocabulary or default_vocabulary())
+    ordered = docs.select(*[c for c in docs.columns if c not in (text_col, "token_ids")], whole_text(text_col).alias(text_col))
+    schema = with_column(ordered.drop(text_col).schema, "token_ids", "array<int>") + f", `{text_col}` string"
+    return ordered.mapInArrow(
+        lambda batches: _decode(_encode(batches, text_col, name), "token_ids", text_col, name), schema)

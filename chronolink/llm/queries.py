@@ -89,12 +89,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = byte_pair.encode_texts(docs).drop("text")
-    return byte_pair.decode_tokens(encoded).select(
+    return byte_pair.recode_texts(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
