@@ -34,7 +34,7 @@ from chronolink.operators.revisions import explode_revisions, with_calendar
 from chronolink.operators.similarity import similarity_edges
 from chronolink.operators.snapshots import FIRST_YEAR, LAST_YEAR, snapshots_from_revisions
 from chronolink.operators.vocabulary import DEFAULT_VOCABULARY_SIZE
-from chronolink.sources.dump import read_page_dump
+from chronolink.sources.dump import parse_page_chunks, read_page_dump, split_malformed, split_xml_pages
 from chronolink.sources.exports import export_graph_text, export_graphdb_edges, export_graphdb_nodes
 from chronolink.sources.fs import exists, is_complete, read_text, size_of, write_text
 from chronolink.sources.reports import write_report
@@ -44,6 +44,7 @@ from chronolink.sources.snapshots import read_snapshots, write_snapshots
 DUPLICATES = "outputs/dup"
 REVISION_YEARS = "outputs/revision_year"
 SNAPSHOTS = "snapshots"
+QUARANTINE = "quarantine"
 RUN_RECORD = "run.json"
 FINISHED_YEARS = "finished_years"
 LINK_COUNT = "outputs/linkCount"
@@ -60,10 +61,14 @@ class ForeignOutputError(ValueError):
     """An output folder that holds the results of another run."""
 
 
-def describe_run(spark: SparkSession, dump_path: str, first: int = FIRST_YEAR, last: int = LAST_YEAR,
-                 size: int = DEFAULT_VOCABULARY_SIZE) -> dict:
+def describe_arguments(first: int = FIRST_YEAR, last: int = LAST_YEAR, size: int = DEFAULT_VOCABULARY_SIZE) -> dict:
+    """A snapshot run whose input is unknown."""
+    return {"input": None, "first": first, "last": last, "size": size}
+
+
+def describe_run(spark: SparkSession, dump_path: str, **kwargs) -> dict:
     """What tells one snapshot run from another: its input and arguments."""
-    return {"input": dump_path, "bytes": size_of(spark, dump_path), "first": first, "last": last, "size": size}
+    return describe_arguments(**kwargs) | {"input": dump_path, "bytes": size_of(spark, dump_path)}
 
 
 def claim_output(spark: SparkSession, out: str, run: dict) -> None:
@@ -105,7 +110,7 @@ def run_snapshot_job_on_pages(
     others, so ``out`` must be new or claimed by such a run before.
     """
     base = out.rstrip("/")
-    claim_output(spark, base, run or {"input": None, "first": first, "last": last, "size": size})
+    claim_output(spark, base, run or describe_arguments(first, last, size))
     dups = duplicate_titles(pages)
     # Repeated titles are not bounded by anything; per-year reports are.
     _write_once(spark, dups, f"{base}/{DUPLICATES}", header=False, single_file=False)
@@ -130,6 +135,28 @@ def run_snapshot_job(spark: SparkSession, dump_path: str, out: str, **kwargs) ->
     )
 
 
+def run_snapshot_job_on_chunks(spark: SparkSession, chunks: DataFrame, out: str, run: dict | None = None, **kwargs) -> DataFrame:
+    """The snapshot job on the page chunks of an XML export; malformed ones go to ``out/quarantine``."""
+    base = out.rstrip("/")
+    run = run or describe_arguments(**kwargs)
+    claim_output(spark, base, run)
+    parsed = parse_page_chunks(chunks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pages, malformed = split_malformed(parsed)
+        if not is_complete(spark, f"{base}/{QUARANTINE}"):
+            malformed.write.mode("overwrite").parquet(f"{base}/{QUARANTINE}")
+        return run_snapshot_job_on_pages(spark, pages, base, run=run, **kwargs)
+    finally:
+        parsed.unpersist()
+
+
+def run_xml_snapshot_job(spark: SparkSession, export_path: str, out: str, **kwargs) -> DataFrame:
+    """The snapshot job on XML export files at ``export_path``, plain or compressed."""
+    return run_snapshot_job_on_chunks(
+        spark, split_xml_pages(spark, export_path), out, run=describe_run(spark, export_path, **kwargs), **kwargs
+    )
+
+
 @dataclass
 class GraphJobResult:
     nodes: DataFrame

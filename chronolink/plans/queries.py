@@ -36,7 +36,7 @@ from chronolink.operators.vocabulary import fit_vocabulary, term_frequencies as
 from chronolink.plans import jobs
 from chronolink.session import shared_work_dir
 from chronolink.sources import exports
-from chronolink.sources.dump import parse_page_chunks, read_page_dump
+from chronolink.sources.dump import parse_page_chunks, read_page_dump, split_malformed
 from chronolink.sources.reports import read_report, write_report
 from chronolink.sources.snapshots import read_snapshots, write_snapshots
 
@@ -99,11 +99,8 @@ def xml_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = shared_work_dir(spark, "xml-snapshot-job")
     chunks = spark.read.parquet(f"{data_dir}/dump_pages_xml.parquet")
-    pages, quarantine = parse_page_chunks(chunks)
-    pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     try:
-        jobs.run_snapshot_job_on_pages(spark, pages, out)
+        jobs.run_snapshot_job_on_chunks(spark, chunks, out)
     except quality.DuplicateTitleError:
         pass
     return read_report(spark, f"{out}/{jobs.DUPLICATES}", "name string, count bigint", header=False)
@@ -183,7 +180,8 @@ def minhash_cross_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_page_dump_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse XML export chunks into nested pages; malformed chunks go to a quarantine folder."""
-    pages, quarantine = parse_page_chunks(spark.read.parquet(f"{data_dir}/dump_pages_xml.parquet"))
+    parsed = parse_page_chunks(spark.read.parquet(f"{data_dir}/dump_pages_xml.parquet"))
+    pages, quarantine = split_malformed(parsed.persist(StorageLevel.MEMORY_AND_DISK))
     quarantine.write.parquet(shared_work_dir(spark, "xml-quarantine"))
     return pages
 

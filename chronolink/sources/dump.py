@@ -8,7 +8,7 @@ read; other elements and attributes are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAGE_DUMP_SCHEMA = (
@@ -16,6 +16,10 @@ PAGE_DUMP_SCHEMA = (
     "revision array<struct<id: bigint, timestamp: string, text: struct<_VALUE: string, _deleted: string>>>"
 )
 CORRUPT_COLUMN = "_corrupt_record"
+#: Put before a revision text of white space only while it is parsed.
+BLANK_MARK = "\ue000"
+#: The opening tag, and the content and end, of such a text; marks of its own count as content.
+BLANK_TEXT = rf"(<text(?:\s[^>]*)?(?<!/)>)({BLANK_MARK}*(?:\s|&#(?:9|10|13|32|x9|x[Aa]|x[Dd]|x20);)+</text>)"
 _XML_OPTIONS = {
     # keep revision text exactly, surrounding white space included
     "ignoreSurroundingSpaces": "false",
@@ -29,28 +33,11 @@ def read_page_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGE_DUMP_SCHEMA).parquet(path)
 
 
-def read_page_dump_xml(spark: SparkSession, path: str) -> DataFrame:
-    """Read XML export files (plain or compressed, e.g. ``.bz2``), one row per ``<page>``.
-
-    Spark's XML source reads one file per task; for one huge export prefer
-    :func:`split_xml_pages` on the file read as text, which splits into many
-    tasks.
-    """
-    return (
-        spark.read.format("xml")
-        .option("rowTag", "page")
-        .options(**{k: v for k, v in _XML_OPTIONS.items() if k != "columnNameOfCorruptRecord"})
-        .schema(PAGE_DUMP_SCHEMA)
-        .load(path)
-        .withColumn("revision", F.coalesce("revision", F.array().cast(_revision_type())))
-    )
-
-
 def split_xml_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read export files as text split at ``</page>``, one chunk per page.
 
     Returns ``(chunk_id, dump_name, xml)`` ready for :func:`parse_page_chunks`;
-    text input splits across tasks, unlike one-file-per-task XML reading.
+    text input splits across tasks, where an XML reader takes one file per task.
     """
     raw = spark.read.option("lineSep", "</page>").text(path)
     return raw.select(
@@ -64,27 +51,49 @@ def _revision_type() -> str:
     return "array<struct<id: bigint, timestamp: string, text: struct<_VALUE: string, _deleted: string>>>"
 
 
-def parse_page_chunks(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _keep_blank_texts(page_xml: Column) -> Column:
+    """Marks revision texts of white space only, which the XML parser would drop."""
+    return F.regexp_replace(page_xml, BLANK_TEXT, f"$1{BLANK_MARK}$2")
+
+
+def _without_mark(revision: Column) -> Column:
+    text = revision["text"]["_VALUE"]
+    marked = text.startswith(BLANK_MARK) & text.rlike(rf"^{BLANK_MARK}+\s+\z")
+    return revision.withField("text._VALUE", F.when(marked, F.substring(text, 2, F.length(text))).otherwise(text))
+
+
+def parse_page_chunks(chunks: DataFrame) -> DataFrame:
     """Parse ``(chunk_id, dump_name, xml)`` chunks of an export, one ``<page>`` at most each.
 
     Text before ``<page>`` (the export header) is ignored and chunks without a
-    page element (the closing tag) give nothing.  Returns ``(pages, quarantine)``:
-    pages in the fixed nested schema, and ``(chunk_id, dump_name, xml)`` of
-    chunks whose page element is not well-formed XML.
+    page element (the closing tag) give nothing.  Returns ``chunk_id``, ``dump_name``, the
+    page's columns and ``malformed_xml``: the chunk as it stands where its page element is
+    not well-formed XML, else NULL.  Persist it to use both parts of :func:`split_malformed`.
     """
     start = F.locate("<page>", F.col("xml"))
     page_xml = F.when(start > 0, F.substring(F.col("xml"), start, F.length("xml")))
     schema = PAGE_DUMP_SCHEMA + f", {CORRUPT_COLUMN} string"
+    # As a generated row the page is parsed once, however many of its columns are read or filtered.
+    page = F.inline_outer(F.array(F.from_xml(_keep_blank_texts(F.col("page_xml")), schema, _XML_OPTIONS)))
     parsed = (
         chunks.select("chunk_id", "dump_name", "xml", page_xml.alias("page_xml"))
         .where(F.col("page_xml").isNotNull())
-        .withColumn("page", F.from_xml("page_xml", schema, _XML_OPTIONS))
+        .select("chunk_id", "dump_name", "xml", page)
+    )
+    return parsed.select(
+        "chunk_id",
+        "dump_name",
+        "id",
+        "title",
+        F.coalesce(F.transform("revision", _without_mark), F.array().cast(_revision_type())).alias("revision"),
+        F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.col("xml")).alias("malformed_xml"),
     )
-    bad = F.col(f"page.{CORRUPT_COLUMN}").isNotNull()
-    pages = parsed.where(~bad).select(
-        "page.id",
-        "page.title",
-        F.coalesce("page.revision", F.array().cast(_revision_type())).alias("revision"),
+
+
+def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pages in the fixed nested schema, and ``(chunk_id, dump_name, xml)`` of malformed chunks."""
+    bad = F.col("malformed_xml").isNotNull()
+    return (
+        parsed.where(~bad).select("id", "title", "revision"),
+        parsed.where(bad).select("chunk_id", "dump_name", F.col("malformed_xml").alias("xml")),
     )
-    quarantine = parsed.where(bad).select("chunk_id", "dump_name", "xml")
-    return pages, quarantine
