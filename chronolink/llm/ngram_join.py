@@ -223,6 +223,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                  threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """``docs`` with the one row of each class of similar documents that stays, all columns as they were."""
-    kept = _classified(docs, id_col, text_col, words, threshold, recall).filter("stays").select("_hash")
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("_hash"))
-    return rows.join(kept, "_hash", "leftsemi").dropDuplicates(["_hash"]).select("doc.*")
+    kept = _classified(docs, id_col, text_col, words, threshold, recall).filter("stays").select(
+        F.col(id_col).alias("_kept"), F.col("_hash").alias("_kept_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("_id"), F.xxhash64(id_col, text_col).alias("_hash"))
+    chosen = rows.join(kept, (F.col("_hash") == F.col("_kept_hash")) & F.col("_id").eqNullSafe(F.col("_kept")), "leftsemi")
+    return chosen.dropDuplicates(["_hash", "_id"]).select("doc.*")
