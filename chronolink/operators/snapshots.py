@@ -86,14 +86,15 @@ def snapshots_from_revisions(
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
     size: int = DEFAULT_VOCABULARY_SIZE,
+    fitted: bool = False,
 ) -> DataFrame:
     """Yearly snapshots of flat revisions ``(id, title, revision_id, ts, text)``.
 
     The vocabulary is fitted on the terms of every revision (repeats included)
-    unless one is given.
+    unless one is given; ``fitted`` says that it was fitted on these very revisions.
     """
-    fitted = vocabulary is None
-    if fitted:
+    if vocabulary is None:
+        fitted = True
         vocabulary = fit_vocabulary(revision_terms(revisions), size)
     dated = with_calendar(revisions)
     versions = page_versions(dated, last)

@@ -134,20 +134,17 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.feed_validation(feed_of(spark, data_dir), pages_of(spark, data_dir))
 
 
-def _merged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    dump = revisions_of(spark, data_dir)
-    vocabulary = fit_vocabulary(revision_terms(dump))
-    return snapshots_from_revisions(feed_ops.merged_revisions(feed_of(spark, data_dir), dump), vocabulary)
-
-
 def feed_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the snapshot dataset written from the dump; returns the dataset read back."""
     from chronolink.plans.merge import upsert_snapshots
 
     out = shared_work_dir(spark, "feed-merge")
     target = f"{out}/snapshots"
-    write_snapshots(snapshots_of(spark, data_dir), target)
-    upsert_snapshots(spark, _merged_snapshots(spark, data_dir), target)
+    dump = revisions_of(spark, data_dir)
+    vocabulary = fit_vocabulary(revision_terms(dump))
+    write_snapshots(snapshots_from_revisions(dump, vocabulary, fitted=True), target)
+    merged = feed_ops.merged_revisions(feed_of(spark, data_dir), dump)
+    upsert_snapshots(spark, snapshots_from_revisions(merged, vocabulary), target, keys=link_snapshots(merged))
     return read_snapshots(spark, target)
 
 
@@ -171,7 +168,7 @@ def minhash_cross_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     dump = revisions_of(spark, data_dir)
     vocabulary = fit_vocabulary(revision_terms(dump))
-    snaps = snapshots_from_revisions(dump, vocabulary)
+    snaps = snapshots_from_revisions(dump, vocabulary, fitted=True)
     return feed_to_snapshot_matches(feed_of(spark, data_dir), snaps, vocabulary)
 
 
