@@ -18,7 +18,7 @@ Plan, chosen so that nothing fans out before it is reduced:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronolink.functions.text import extract_links, with_term_counts
@@ -103,13 +103,16 @@ def snapshots_from_revisions(
     return expanded.select(*SNAPSHOT_COLUMNS)
 
 
-def link_snapshots(revisions: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
-    """Yearly snapshots with their links only: no tokens, terms or term counts, and no vocabulary."""
+def link_snapshots(revisions: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR, **features: Column) -> DataFrame:
+    """Yearly snapshots with their links only: no tokens, terms or term counts, and no vocabulary.
+
+    ``features`` are further columns to keep, by name, each computed from ``text``.
+    """
     versions = page_versions(with_calendar(revisions), last)
     years = snapshot_years(versions.select("revision_year"), first, last)
-    linked = versions.withColumn("links", extract_links("text")).drop("text")
+    linked = versions.withColumns({"links": extract_links("text"), **features}).drop("text")
     return expand_to_years(linked, years, first, last).select(
-        "id", "title", "revision_id", "revision_date", "snapshot_year", "links"
+        "id", "title", "revision_id", "revision_date", "snapshot_year", "links", *features
     )
 
 

@@ -1,4 +1,4 @@
-"""Similarity of each revision to the page's previous revision.
+"""How revisions follow each other on a page: similarity to the previous one, and reverts.
 
 Finding a revision's predecessor is an ordered "previous row" per page.  A
 window over a whole page would put a hot page's entire history into one task,
@@ -48,3 +48,32 @@ def edit_similarity(revisions: DataFrame) -> DataFrame:
         set_jaccard("a_set", "b_set").alias("text_jaccard"),
         cosine_similarity("a_counts", "b_counts").alias("cosine"),
     )
+
+
+def reverted_edits(revisions: DataFrame) -> DataFrame:
+    """Revisions that restore an earlier text of their page: ``id, revision_id, restored_revision_id, reverted``.
+
+    ``reverted`` counts the revisions between the two.  Deleted texts restore nothing, and
+    neither does a page saved again without change.  Texts are compared by digest, and a page's
+    revisions are numbered year by year, so that a busy page's history is spread over tasks.
+    """
+    moment = ["id", "revision_year", "revision_ts", "revision_id"]
+    dated = with_calendar(revisions).where(F.col("revision_ts").isNotNull())
+    # Different texts under one id and time are ordered by text; deleted ones come first.
+    texts = dated.groupBy(*moment).agg(F.sort_array(F.collect_set(F.struct("text"))).alias("texts"))
+    digests = F.transform("texts", lambda t: F.sha2(t["text"].cast("binary"), 256))
+    rows = texts.select(*moment, F.posexplode_outer(digests).alias("tie", "digest"))
+    before = Window.partitionBy("id").orderBy("revision_year").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy("id", "revision_year").count().select(
+        "id", "revision_year", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    in_year = Window.partitionBy("id", "revision_year").orderBy("revision_ts", "revision_id", "tie")
+    placed = rows.withColumn("in_year", F.row_number().over(in_year)).join(earlier, ["id", "revision_year"]).select(
+        "id", "revision_id", "digest", (F.col("earlier") + F.col("in_year")).alias("place"))
+    same_text = Window.partitionBy("id", "digest").orderBy("place")
+    return (
+        placed.where(F.col("digest").isNotNull())
+        .withColumn("restored_revision_id", F.lag("revision_id").over(same_text))
+        .withColumn("reverted", F.col("place") - F.lag("place").over(same_text) - 1)
+        .where(F.col("reverted") > 0)
+        .select("id", "revision_id", "restored_revision_id", "reverted")
+    )

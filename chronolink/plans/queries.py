@@ -27,6 +27,7 @@ from chronolink.operators import links as link_ops
 from chronolink.operators import minhash as mh
 from chronolink.operators import quality
 from chronolink.operators import reports
+from chronolink.operators import subjects
 from chronolink.operators.revisions import explode_revisions as _explode
 from chronolink.operators.revisions import revision_terms, with_calendar
 from chronolink.operators.similarity import similarity_edges as _similarity_edges
@@ -338,6 +339,24 @@ def revision_edit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_similarity(revisions_of(spark, data_dir))
 
 
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits that restore an earlier text of their page, and how many revisions each one undid."""
+    from chronolink.plans.edits import reverted_edits as _reverted
+
+    return _reverted(revisions_of(spark, data_dir))
+
+
+def rising_terms_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty terms that spread most over the pages since the previous snapshot."""
+    return subjects.rising_terms_by_year(revisions_of(spark, data_dir))
+
+
+def category_links_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wiki's categories link to each other in each snapshot year."""
+    snaps = link_snapshots(revisions_of(spark, data_dir), categories=subjects.categories("text"))
+    return subjects.category_links_by_year(snaps.persist(StorageLevel.MEMORY_AND_DISK))
+
+
 # ---------------------------------------------------------------- snapshots
 
 
