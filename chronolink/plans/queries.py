@@ -21,6 +21,7 @@ from chronolink.functions.text import clean_text as _clean
 from chronolink.functions.text import extract_links as _links
 from chronolink.functions.text import remove_stopwords as _remove
 from chronolink.functions.text import tokenize as _tokenize
+from chronolink.operators import components
 from chronolink.operators import feed as feed_ops
 from chronolink.operators import graph as graph_ops
 from chronolink.operators import links as link_ops
@@ -496,6 +497,12 @@ def named_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_ops.named_ranks(graph_ops.pagerank_by_year(nodes, edges), nodes)
 
 
+def link_components_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of pages that hang together by links in each snapshot year."""
+    nodes, edges = _nodes_and_links(spark, data_dir)
+    return components.link_components_by_year(nodes, edges)
+
+
 def rank_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, edges = _nodes_and_links(spark, data_dir)
     return graph_ops.rank_change_by_year(graph_ops.pagerank_by_year(nodes, edges))

@@ -12,6 +12,7 @@ from chronolink.functions import dates, similarity, text
 from chronolink.functions.sql import register_sql_functions
 from chronolink.operators import feed as feed_ops
 from chronolink.operators import graph, links, quality, reports, subjects
+from chronolink.operators.components import link_components_by_year
 from chronolink.operators.similarity import similarity_edges
 from chronolink.operators.snapshots import link_snapshots, snapshots_from_revisions
 from chronolink.operators.vocabulary import fit_vocabulary
@@ -197,6 +198,22 @@ def test_near_duplicates_match_all_pairs(spark):
     assert joined == pytest.approx({k[1:]: d for k, d in distance.items() if k[0] == 2008 and d < 1})
 
 
+def test_components_of_each_year(spark):
+    rnd = random.Random(2)
+    chain = list(range(100, 140))
+    rnd.shuffle(chain)
+    edge = [*zip(chain, chain[1:], [2007] * 39), (3, 1, 2008), (3, 1, 2008), (2, 3, 2008), (5, 5, 2008), (8, 9, 2008)]
+    nodes = [1, 2, 3, 4, 5, 8, 9, *chain]
+    expected = {(n, 2007): (100, 40) if n >= 100 else (n, 1) for n in nodes} | {(n, 2008): (n, 1) for n in nodes}
+    expected |= {(n, 2008): (1, 3) for n in (1, 2, 3)} | {(n, 2008): (8, 2) for n in (8, 9)}
+    got = link_components_by_year(spark.createDataFrame([(n,) for n in nodes], "id long"),
+                                  spark.createDataFrame(edge, "src long, dst long, snapshot_year int")).collect()
+    assert len(got) == len(expected)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == expected
+    none = spark.createDataFrame([], "src long, dst long, snapshot_year int")
+    assert link_components_by_year(spark.createDataFrame([(1,)], "id long"), none).isEmpty()
+
+
 def test_feed_revisions_meet_current_pages(spark):
     snaps = spark.createDataFrame([(1, 10, 2007, {"red": 1, "blue": 1}), (1, 11, 2008, {"red": 3, "green": 1}), (2, 20, 2008, {"blue": 1})],
                                   "id long, revision_id long, snapshot_year int, term_freq map<string,bigint>")
