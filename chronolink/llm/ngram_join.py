@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolink.llm.components import connected_components
+from chronolink.operators.components import connected_components
 from chronolink.llm.frames import frozen, whole_text
 from chronolink.llm.text_arrays import LOWER_BYTES, Block, blocks, mixed
 
