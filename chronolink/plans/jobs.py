@@ -89,7 +89,7 @@ def mark_finished(spark: SparkSession, out: str, years: list[int]) -> None:
         write_text(spark, f"{out.rstrip('/')}/{FINISHED_YEARS}/{year}", "")
 
 
-def _write_once(spark: SparkSession, df: DataFrame, path: str, header: bool, single_file: bool = True) -> None:
+def _write_once(spark: SparkSession, df: DataFrame, path: str, header: bool, single_file: bool = False) -> None:
     """Write a report unless an earlier run already committed it."""
     if not is_complete(spark, path):
         write_report(df, path, header=header, single_file=single_file, replace=True)
@@ -113,11 +113,11 @@ def run_snapshot_job_on_pages(
     claim_output(spark, base, run or describe_arguments(first, last, size))
     dups = duplicate_titles(pages)
     # Repeated titles are not bounded by anything; per-year reports are.
-    _write_once(spark, dups, f"{base}/{DUPLICATES}", header=False, single_file=False)
+    _write_once(spark, dups, f"{base}/{DUPLICATES}", header=False)
     assert_unique_titles(dups)
 
     revisions = explode_revisions(pages)
-    _write_once(spark, revisions_per_year(with_calendar(revisions)), f"{base}/{REVISION_YEARS}", header=True)
+    _write_once(spark, revisions_per_year(with_calendar(revisions)), f"{base}/{REVISION_YEARS}", header=True, single_file=True)
 
     target = f"{base}/{SNAPSHOTS}"
     years = [y for y in range(first, last + 1) if not exists(spark, f"{base}/{FINISHED_YEARS}/{y}")]
@@ -175,20 +175,20 @@ def run_graph_job_on_snapshots(spark: SparkSession, snapshots: DataFrame, out: s
     nodes = page_nodes(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
     edges = similarity_edges(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
 
-    write_report(links_per_year(edges), f"{base}/{LINK_COUNT}", replace=True)
+    write_report(links_per_year(edges), f"{base}/{LINK_COUNT}", single_file=True, replace=True)
     # Per-page reports grow with the wiki, so they keep Spark's partitioning;
     # the per-year report has at most one row per snapshot year.
-    write_report(links_per_page(edges), f"{base}/{PAGE_LINKS}", single_file=False, replace=True)
-    write_report(links_per_page_year(edges), f"{base}/{LINK_TIME}", single_file=False, replace=True)
+    write_report(links_per_page(edges), f"{base}/{PAGE_LINKS}", replace=True)
+    write_report(links_per_page_year(edges), f"{base}/{LINK_TIME}", replace=True)
 
     ranks = pagerank_by_year(nodes, edges, **rank_kwargs).persist(StorageLevel.MEMORY_AND_DISK)
     named = named_ranks(ranks, nodes)
-    write_report(named, f"{base}/{RANK_TIME}", single_file=False, replace=True)
+    write_report(named, f"{base}/{RANK_TIME}", replace=True)
 
     export_graph_text(nodes, edges, ranks, f"{base}/{GRAPH_TEXT}")
     export_graphdb_nodes(nodes, f"{base}/{GRAPHDB_NODES}")
     export_graphdb_edges(edges, f"{base}/{GRAPHDB_EDGES}")
-    write_report(edges, f"{base}/{SCORED_EDGES}", single_file=False, replace=True)
+    write_report(edges, f"{base}/{SCORED_EDGES}", replace=True)
     return GraphJobResult(nodes=nodes, edges=edges, ranks=ranks, named_ranks=named)
 
 

@@ -202,7 +202,7 @@ def read_snapshots_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     target = shared_work_dir(spark, "report")
-    write_report(revisions_per_year(spark, data_dir), target)
+    write_report(revisions_per_year(spark, data_dir), target, single_file=True)
     return read_report(spark, target, "revision_year int, count bigint")
 
 
