@@ -40,9 +40,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token pieces of all documents and their places in the training sequences."""
-    pieces = packing.token_pieces(docs)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """The token pieces of all documents, with their ids and their places in the training sequences."""
+    return packing.pack_pieces(packing.token_pieces(docs))
 
 
 STAGES = [
