@@ -104,8 +104,8 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of every document lie in the packed sequences."""
-    pieces = packing.token_pieces(_table(spark, data_dir, "documents"))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    packed = packing.pack_pieces(packing.token_pieces(_table(spark, data_dir, "documents")))
+    return packed.select(*[F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
