@@ -39,8 +39,10 @@ LEAST_SURPRISE = 9.0
 LEAST_WEIGHT = 3.0
 #: Lengths of the word beginnings that may stand for all words that start with them.
 STEMS = (4, 5, 6)
-#: Evidence at which a short text scores one half.
+#: Evidence for each ``SHORT_TEXT`` characters at which a text scores one half.
 ALLOWANCE = 8.0
+#: Texts with fewer characters count as this long, so that one word in a brief remark isn't overrated.
+SHORT_TEXT = 1000
 
 _WORD = re.compile(r"\w+")
 
@@ -123,9 +125,9 @@ class Matcher:
         return sum(w for at, w in found.items() if not any(a <= at < b for a, b in excepted))
 
     def score(self, text: str) -> float:
-        """From 0 (nothing found, or empty) towards 1; long texts need more evidence."""
-        found = self.evidence(text)
-        return found / (found + ALLOWANCE + math.log2(1 + len(text) / 1000)) if found else 0.0
+        """From 0 (nothing found, or empty) towards 1, by the evidence for the length of the text."""
+        found = self.evidence(text) / max(1.0, len(text) / SHORT_TEXT)
+        return found / (found + ALLOWANCE)
 
 
 def learn_from(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id",
