@@ -4,7 +4,8 @@ E-mail addresses, phone numbers, IPv4 addresses, card numbers and titled names a
 by pattern.  Each entity gets a replacement computed from a secret key and the entity
 itself, so every mention of it, in any document and any notation, gets the same one.
 Surrogates of the whole corpus are compared: where two entities would share one, or one
-would be a real entity, a new surrogate is drawn until all differ.
+would be a real entity, a new surrogate is drawn from a larger space, and the few that still
+collide after many draws are numbered.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from chronolink.llm.frames import frozen, whole_text
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)|(?<![\w+])\+(?=\d(?:[ .-]?\d){6})\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 MALE, FEMALE = r"Mr|Herr|Señor|Г-н", r"Mrs|Ms|Frau|Señora|Mme|Г-жа"
 NAME = rf"(?<!\w)(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
@@ -31,8 +32,10 @@ HINT = rf"@|\+\d|\d[\d .()-]{{5}}|{FEMALE}|{MALE}"
 LATIN = "ba do ke li mo na pe ri so ta ve wi za lu fe go".split()
 CYRILLIC = "ба до ке ли мо на пе ри со та ве ви за лу фе го".split()
 
-#: Draws after which unsolvable collisions are reported.
+#: Draws after which entities that still collide are numbered.
 MOST_DRAWS = 20
+#: Draws that keep the length of phone and card numbers; each later one adds a digit.
+SAME_LENGTH_DRAWS = 10
 #: Up to so many texts with a redrawn surrogate, these are broadcast; beyond, texts are shuffled to them.
 MOST_BROADCAST = 50_000
 
@@ -71,32 +74,67 @@ def _number(digest: Column, place: int, below: int) -> Column:
     return F.conv(F.substring(digest, 1 + 6 * place, 6), 16, 10).cast("int") % below
 
 
-def _invented(digest: Column, place: int, syllables: list[str]) -> Column:
+def _invented(digest: Column, place: int, syllables: list[str], draw: Column) -> Column:
+    """A name of four syllables, six from the second draw on and ten from the fourth."""
     pool = F.array(*map(F.lit, syllables))
-    return F.initcap(F.concat(*[F.get(pool, _number(digest, place + i, len(syllables))) for i in range(4)]))
+
+    def some(source: Column, places: range) -> Column:
+        return F.concat(*[F.get(pool, _number(source, i, len(syllables))) for i in places])
+
+    return F.initcap(F.concat(
+        some(digest, range(place, place + 4)),
+        F.when(draw > 0, some(digest, range(8, 10))).otherwise(""),
+        F.when(draw > 2, some(F.reverse(digest), range(4))).otherwise("")))
+
+
+def _numbered(kind: Column, identity: Column, number: Column) -> Column:
+    """A surrogate that no other number gives, in a form that is neither drawn nor found in texts.
+
+    Names have sixteen syllables, phone and card numbers twenty digits; IPv4 has no room left, so
+    addresses are of the IPv6 range for documentation.
+    """
+    digits = F.lpad(F.hex(number), 16, "0")
+    spelled = [F.array_join(F.transform(F.split(digits, ""), lambda d: F.get(F.array(*map(F.lit, pool)), F.conv(d, 16, 10).cast("int"))), "")
+               for pool in (CYRILLIC, LATIN)]
+    return (
+        F.when(kind == "email", F.concat(F.lit("user"), number.cast("string"), F.lit("@numbered.example")))
+        .when(kind == "ip", F.concat(F.lit("2001:db8:0:0:"), F.lower(F.array_join(F.transform(
+            F.sequence(F.lit(1), F.lit(13), F.lit(4)), lambda at: F.substr(digits, at, F.lit(4))), ":"))))
+        .when(_is_name(kind), F.initcap(F.when(identity.rlike(r"\p{IsCyrillic}"), spelled[0]).otherwise(spelled[1])))
+        .otherwise(F.concat(F.substring(identity, 1, 1), F.lpad(number.cast("string"), 19, "0")))
+    )
 
 
 def _surrogate(kind: Column, identity: Column, draw: Column, key: str) -> Column:
     """The replacement of an entity, without the notation of a single mention."""
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, identity, draw.cast("string")).cast("binary"), 256)
+    entity = F.struct(kind.alias("kind"), identity.alias("identity"), draw.alias("draw"), digest.alias("digest"))
+    # A lambda's variable holds the digest, which is used many times, so that it is computed once.
+    return F.get(F.transform(F.array(entity), lambda e: _drawn(e["kind"], e["identity"], e["draw"], e["digest"])), 0)
+
+
+def _drawn(kind: Column, identity: Column, draw: Column, digest: Column) -> Column:
+    """The surrogate that the digest of an entity and its draw gives."""
     digits = F.translate(F.concat(digest, F.reverse(digest)), "abcdef", "283746")
     cyrillic = identity.rlike(r"\p{IsCyrillic}")
-    name = F.when(cyrillic, _invented(digest, 0, CYRILLIC)).otherwise(_invented(digest, 0, LATIN))
+    name = F.when(cyrillic, _invented(digest, 0, CYRILLIC, draw)).otherwise(_invented(digest, 0, LATIN, draw))
     ending = F.when(cyrillic, F.when(kind == "female", "на").otherwise("н")).otherwise(
         F.when(kind == "female", "na").otherwise("n"))
-    family = F.when(cyrillic, _invented(digest, 4, CYRILLIC)).otherwise(_invented(digest, 4, LATIN))
+    family = F.when(cyrillic, _invented(digest, 4, CYRILLIC, draw)).otherwise(_invented(digest, 4, LATIN, draw))
+    more = F.greatest(draw - SAME_LENGTH_DRAWS, F.lit(0)).cast("int")
     return (
-        F.when(kind == "email", F.concat(F.lit("user"), F.substring(digits, 1, 4), F.lit("@"), F.substring(digest, 9, 10), F.lit(".example")))
+        F.when(draw >= MOST_DRAWS, _numbered(kind, identity, draw - MOST_DRAWS))
+        .when(kind == "email", F.concat(F.lit("user"), F.substring(digits, 1, 4), F.lit("@"), F.substring(digest, 9, 10), F.lit(".example")))
         .when(kind == "ip", F.concat_ws(".", _number(digest, 0, 15) + 240, *[_number(digest, i, 254) + 1 for i in (1, 2, 3)]))
         .when(_is_name(kind), F.when(identity.contains(" "), F.concat(name, ending, F.lit(" "), family)).otherwise(family))
-        .otherwise(F.concat(F.substring(identity, 1, 1), F.substring(digits, 1, 60).substr(F.lit(1), F.length(identity) - 1)))
+        .otherwise(F.concat(F.substring(identity, 1, 1), F.substring(digits, 1, 60).substr(F.lit(1), F.length(identity) - 1 + more)))
     )
 
 
 def _written(mention: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the notation of the mention: its separators, title or capitals."""
     gaps = F.split(F.regexp_replace(mention, r"\d", "#"), "#", -1)
-    in_gaps = F.array_join(F.zip_with(gaps, F.split(surrogate, ""), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
+    in_gaps = F.array_join(F.zip_with(gaps, F.split(surrogate, ""), lambda gap, digit: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(digit, F.lit("")))), "")
     named = F.concat(F.regexp_extract(mention, r"^\S+ ", 0), F.when(
         F.regexp_replace(mention, r"^\S+ ", "") == F.upper(F.regexp_replace(mention, r"^\S+ ", "")), F.upper(surrogate)).otherwise(surrogate))
     return F.when(kind.isin("card", "phone"), in_gaps).when(_is_name(kind), named).otherwise(surrogate)
@@ -120,7 +158,7 @@ def redrawn_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     found = docs.select(F.explode(mentions(whole_text(text_col))).alias("mention")).select(
         _kind(F.col("mention")).alias("kind"), F.col("mention"))
     entities = frozen(found.select("kind", _identity(F.col("mention"), F.col("kind")).alias("identity")).distinct()
-                      .withColumn("draw", F.lit(0)))
+                      .withColumn("draw", F.lit(0).cast("long")))
     real = entities.select(F.col("identity").alias("surrogate")).distinct().withColumn("real", F.lit(True))
     for _ in range(MOST_DRAWS):
         drawn = entities.withColumn("surrogate", F.lower(_surrogate(F.col("kind"), F.col("identity"), F.col("draw"), key)))
@@ -131,14 +169,15 @@ def redrawn_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         if checked.filter("again").isEmpty():
             return checked.filter("draw > 0").drop("again")
         entities = checked.select("kind", "identity", (F.col("draw") + F.col("again").cast("int")).alias("draw"))
-    raise ValueError(f"surrogates still collide after {MOST_DRAWS} draws")
+    numbered = F.when(F.col("again"), F.monotonically_increasing_id() + MOST_DRAWS).otherwise(F.col("draw"))
+    return frozen(checked.select("kind", "identity", numbered.alias("draw")).filter("draw > 0"))
 
 
 def replace_personal_data(docs: DataFrame, key: str | None = None, text_col: str = "text") -> DataFrame:
     """``docs`` with every mention of personal data in ``text_col`` replaced.
 
     Texts without personal data, null ones included, stay as they are.  Phone and card
-    numbers keep their separators, length and first digit; names keep title, gender, script and
+    numbers keep their separators, first digit and, while enough numbers are free, length; names keep title, gender, script and
     number of words; addresses lie in ranges that belong to nobody.  ``key`` is the secret that
     surrogates depend on (default: ``SURROGATE_KEY``).
     """
@@ -147,7 +186,7 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text_col: str
     text = F.col(f"doc.{text_col}")
     marked = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("_text_hash"))
     if redrawn.isEmpty():
-        marked = marked.withColumn("_draws", F.lit(None).cast("map<string,int>"))
+        marked = marked.withColumn("_draws", F.lit(None).cast("map<string,bigint>"))
     else:
         kinds = F.transform(mentions(whole_text(text_col)), lambda m: F.struct(_kind(m).alias("kind"), _identity(m, _kind(m)).alias("identity")))
         holders = docs.select(F.xxhash64(text_col).alias("_text_hash"), F.explode(F.array_distinct(kinds)).alias("e")).select("_text_hash", "e.*").distinct()
@@ -155,13 +194,13 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text_col: str
             F.struct(F.concat_ws(":", "kind", "identity"), "draw"))).alias("_draws")))
         marked = marked.join(F.broadcast(draws) if draws.count() <= MOST_BROADCAST else draws, "_text_hash", "left")
 
-    def replacement(mention: Column) -> Column:
-        kind = _kind(mention)
-        identity = _identity(mention, kind)
-        draw = F.coalesce(F.try_element_at("_draws", F.concat_ws(":", kind, identity)), F.lit(0))
-        return _written(mention, kind, _surrogate(kind, identity, draw, key))
-
-    parts = F.zip_with(F.split(text, ANY, -1), mentions(text),
-                       lambda part, mention: F.concat(part, F.coalesce(replacement(mention), F.lit(""))))
+    # One step for each value that later ones use several times, so that it is computed once.
+    found = F.transform(mentions(text), lambda m: F.struct(m.alias("mention"), _kind(m).alias("kind")))
+    found = F.transform(found, lambda e: F.struct(e["mention"], e["kind"], _identity(e["mention"], e["kind"]).alias("identity")))
+    found = F.transform(found, lambda e: F.struct(e["mention"], e["kind"], e["identity"], F.coalesce(
+        F.try_element_at("_draws", F.concat_ws(":", e["kind"], e["identity"])), F.lit(0).cast("long")).alias("draw")))
+    surrogates = F.transform(found, lambda e: F.struct(e["mention"], e["kind"], _surrogate(e["kind"], e["identity"], e["draw"], key).alias("surrogate")))
+    written = F.transform(surrogates, lambda e: _written(e["mention"], e["kind"], e["surrogate"]))
+    parts = F.zip_with(F.split(text, ANY, -1), written, lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
     changed = F.when(text.rlike(HINT), F.array_join(parts, "")).otherwise(text)
     return marked.select(*[changed.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
