@@ -87,11 +87,11 @@ def default_vocabulary() -> str:
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+                 vocabulary: str | None = None, capacity: int = CAPACITY, id_type: str = "<u4") -> DataFrame:
     """The token ids of every document, cut only where they exceed ``capacity``.
 
     Returns ``id_col``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids``
-    (little-endian unsigned 32-bit).  Every document ends with ``END_ID``, so null and empty texts
+    (``id_type``: little-endian unsigned 32-bit).  Every document ends with ``END_ID``, so null and empty texts
     give one piece of one id.  The vocabulary must drop white space and never merge across it.
     """
     path = vocabulary or default_vocabulary()
@@ -103,7 +103,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             for block in blocks(batch["_text"]):
                 ids, bounds = table.tokens(block, *block.words())
-                ids = np.insert(ids, bounds[1:], END_ID).astype("<u4")
+                ids = np.insert(ids, bounds[1:], END_ID).astype(id_type)
                 bounds = bounds + np.arange(len(bounds))
                 pieces = -(-np.diff(bounds) // capacity)
                 owner = np.repeat(np.arange(len(pieces)), pieces)
@@ -115,7 +115,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     pa.array(piece, pa.int32()),
                     pa.array(piece * capacity, pa.int64()),
                     pa.array(np.diff(ends), pa.int64()),
-                    pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)]),
+                    pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer((ids.itemsize * ends).astype(np.int32)), pa.py_buffer(ids)]),
                 ], names=[id_col, "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -141,10 +141,42 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     within = Window.partitionBy("length", "_part").orderBy("_row")
     ranked = dealt.withColumn("_rank", F.row_number().over(within) - 1).join(starts, ["length", "_part"]).withColumn(
         "_rank", F.col("_rank") + F.col("_before"))
-    placed = ranked.join(F.broadcast(slots), (ranked["length"] == slots["length"]) & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("last")))
-    turn = F.col("_rank") - F.col("first")
+    plan = F.broadcast(slots.select(F.struct("*").alias("_slot")))
+    slot = F.col("_slot")
+    placed = ranked.join(plan, (F.col("length") == slot["length"]) & (F.col("_rank") >= slot["first"]) & (F.col("_rank") < slot["last"]))
+    turn = F.col("_rank") - slot["first"]
     return placed.select(
-        *[ranked[c] for c in pieces.columns],
-        (F.col("sequence") + F.floor(turn / F.col("each"))).alias("sequence_id"),
-        (F.col("at") + turn % F.col("each") * ranked["length"]).alias("offset"),
+        *[F.col(f"`{c}`") for c in pieces.columns],
+        (slot["sequence"] + F.floor(turn / slot["each"])).alias("sequence_id"),
+        (slot["at"] + turn % slot["each"] * F.col("length")).alias("offset"),
     )
+
+
+def _fits_two_bytes(vocabulary: str) -> bool:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(vocabulary).get_vocab_size() <= 1 << 16
+
+
+def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with each 16-bit id of ``ids`` written in 32 bits."""
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        old = batch.column(at).cast(pa.large_binary())
+        ends = np.frombuffer(old.buffers()[1], np.int64)[old.offset:old.offset + len(old) + 1]
+        ids = np.frombuffer(old.buffers()[2], "<u2")[ends[0] // 2:ends[-1] // 2].astype("<u4")
+        new = pa.Array.from_buffers(pa.binary(), len(old), [
+            None, pa.py_buffer((2 * (ends - ends[0])).astype(np.int32)), pa.py_buffer(ids)])
+        yield batch.set_column(at, "ids", new)
+
+
+def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """The token pieces of ``docs`` with their places in the packed sequences.
+
+    Columns are those of :func:`token_pieces` and :func:`pack_pieces`.  Where the vocabulary has at most
+    65,536 ids, these are kept and shuffled in two bytes and widened to four in the result.
+    """
+    narrow = _fits_two_bytes(vocabulary or default_vocabulary())
+    packed = pack_pieces(token_pieces(docs, id_col, text_col, vocabulary, capacity, "<u2" if narrow else "<u4"), capacity)
+    return packed.mapInArrow(_widened, packed.schema) if narrow else packed
