@@ -1,7 +1,7 @@
 """Corpus queries: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder with the corpus tables as Parquet: ``documents``, ``labels``,
-``embeddings`` and ``pages``.
+``embeddings``, ``pages`` and ``benchmark``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolink.llm import byte_pair, exact_copies, neighbour_graph, ngram_join, packing, pii_surrogates, secret_ownership, subword_quality, toxicity, url_rules
+from chronolink.llm import (
+    byte_pair, decontamination, exact_copies, filter_audit, neighbour_graph, ngram_join, packing,
+    pii_surrogates, secret_ownership, subword_quality, toxicity, url_rules, whitening,
+)
 from chronolink.llm.labelled import held_out
 
 
@@ -104,10 +107,33 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of every document lie in the packed sequences."""
-    packed = packing.pack_pieces(packing.token_pieces(_table(spark, data_dir, "documents")))
+    packed = packing.pack_documents(_table(spark, data_dir, "documents"))
     return packed.select(*[F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return neighbour_graph.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the strongest components of all, one row per component."""
+    white = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    each = white.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+                       "whitened", F.get("explained", F.col("at")).alias("explained"), "identity_error")
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document filter removes at each step of every order, by language."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs, labels, part=F.col("lang"))
+
+
+def documents_with_test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in passages of benchmark items, and of which items."""
+    found = decontamination.find_test_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "spans")
