@@ -13,8 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolink.functions.similarity import composite_similarity, cosine_from_parts, set_jaccard, sparse_dot, vector_norm
 from chronolink.operators.links import EDGE_COLUMNS, resolved_links
+from chronolink.operators.pair_scores import page_features, score_pairs
 
 SCORE_COLUMNS = ("text_jaccard", "link_jaccard", "cosine", "similarity")
 _PAIR = ["a_id", "a_title", "a_rev", "b_id", "b_title", "b_rev"]
@@ -39,45 +39,22 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def score_pairs(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Scores of ``pairs(a_id, a_title, a_rev, b_id, b_title, b_rev, year)``."""
-    feats = snapshots.select(
-        "id",
-        "title",
-        "snapshot_year",
-        F.array_distinct("terms").alias("term_set"),
-        F.array_distinct(F.transform("links", F.lower)).alias("link_set"),
-        "term_freq",
-        vector_norm("term_freq").alias("norm"),
-    )
-
-    def side(p: str) -> DataFrame:
-        return feats.select(
-            F.col("id").alias(f"{p}_id"),
-            F.col("title").alias(f"{p}_title"),
-            F.col("snapshot_year").alias("year"),
-            *[F.col(c).alias(f"{p}_{c}") for c in ("term_set", "link_set", "term_freq", "norm")],
-        )
-
-    joined = pairs.join(side("a"), ["a_id", "a_title", "year"]).join(side("b"), ["b_id", "b_title", "year"])
-    tj = set_jaccard("a_term_set", "b_term_set")
-    lj = set_jaccard("a_link_set", "b_link_set")
-    cs = cosine_from_parts(sparse_dot("a_term_freq", "b_term_freq"), "a_norm", "b_norm")
-    return joined.select(*_PAIR, tj.alias("text_jaccard"), lj.alias("link_jaccard"), cs.alias("cosine")).withColumn(
-        "similarity", composite_similarity("text_jaccard", "link_jaccard", "cosine")
-    )
+def _row_key(year: str, page_id: str, title: str) -> F.Column:
+    """Names one snapshot row; the title comes last, so that no other row has this key."""
+    return F.concat_ws("|", year, page_id, title)
 
 
 def similarity_edges(snapshots: DataFrame) -> DataFrame:
     """Resolved links with ``text_jaccard, link_jaccard, cosine, similarity`` of their two pages that year.
 
-    The snapshots are read four times (link rows, link targets and both pair
-    ends), so only the columns used are kept, once, in memory or on disk.
+    The snapshots are read three times (link rows, link targets and features),
+    so only the columns used are kept, once, in memory or on disk.
     """
     snapshots = snapshots.select(
         "id", "title", "revision_id", "snapshot_year", "terms", "links", "term_freq"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     edges = _canonical(resolved_links(snapshots))
     pairs = edges.groupBy(*_PAIR).agg(F.min("snapshot_year").alias("year"))
-    scores = score_pairs(pairs, snapshots)
+    named = pairs.select(*_PAIR, _row_key("year", "a_id", "a_title").alias("a"), _row_key("year", "b_id", "b_title").alias("b"))
+    scores = score_pairs(named, snapshots.select(_row_key("snapshot_year", "id", "title").alias("key"), *page_features()))
     return edges.join(scores, _PAIR).select(*EDGE_COLUMNS, *SCORE_COLUMNS)

@@ -35,6 +35,7 @@ from chronolink.operators.similarity import similarity_edges
 from chronolink.operators.snapshots import FIRST_YEAR, LAST_YEAR, snapshots_from_revisions
 from chronolink.operators.vocabulary import DEFAULT_VOCABULARY_SIZE
 from chronolink.sources.dump import parse_page_chunks, read_page_dump, split_malformed, split_xml_pages
+from chronolink.sources.edges import read_edges, write_edges
 from chronolink.sources.exports import export_graph_text, export_graphdb_edges, export_graphdb_nodes
 from chronolink.sources.fs import exists, is_complete, read_text, size_of, write_text
 from chronolink.sources.reports import write_report
@@ -51,6 +52,8 @@ LINK_COUNT = "outputs/linkCount"
 PAGE_LINKS = "outputs/page_d"
 LINK_TIME = "outputs/linkTime"
 RANK_TIME = "outputs/rankTime"
+EDGES = "edges"
+GRAPH_INPUT = "graph_input"
 SCORED_EDGES = "outputs/dfMerged"
 GRAPH_TEXT = "outputs/graph"
 GRAPHDB_NODES = "outputs/graphdb/nodes"
@@ -165,16 +168,20 @@ class GraphJobResult:
     named_ranks: DataFrame
 
     def release(self) -> None:
-        for df in (self.nodes, self.edges):
+        for df in (self.nodes, self.ranks):
             df.unpersist()
 
 
-def run_graph_job_on_snapshots(spark: SparkSession, snapshots: DataFrame, out: str, **rank_kwargs) -> GraphJobResult:
-    """Score, report, rank and export; every output is replaced on a re-run."""
-    base = out.rstrip("/")
-    nodes = page_nodes(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
-    edges = similarity_edges(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
+def record_graph_input(snapshots: DataFrame, out: str) -> None:
+    """Write down which page revisions the graph outputs under ``out`` were made from."""
+    seen = snapshots.select("id", "title", "snapshot_year", "revision_id")
+    seen.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{GRAPH_INPUT}")
+
 
+def write_graph_outputs(nodes: DataFrame, edges: DataFrame, out: str, **rank_kwargs) -> GraphJobResult:
+    """Report, rank and export scored edges; every output is replaced."""
+    base = out.rstrip("/")
+    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
     write_report(links_per_year(edges), f"{base}/{LINK_COUNT}", single_file=True, replace=True)
     # Per-page reports grow with the wiki, so they keep Spark's partitioning;
     # the per-year report has at most one row per snapshot year.
@@ -192,6 +199,18 @@ def run_graph_job_on_snapshots(spark: SparkSession, snapshots: DataFrame, out: s
     return GraphJobResult(nodes=nodes, edges=edges, ranks=ranks, named_ranks=named)
 
 
+def run_graph_job_on_snapshots(spark: SparkSession, snapshots: DataFrame, out: str, **rank_kwargs) -> GraphJobResult:
+    """Score, report, rank and export; every output is replaced on a re-run.
+
+    The scored edges are written by year first, and all other outputs are made from that table.
+    """
+    base = out.rstrip("/")
+    write_edges(similarity_edges(snapshots), f"{base}/{EDGES}")
+    result = write_graph_outputs(page_nodes(snapshots), read_edges(spark, f"{base}/{EDGES}"), base, **rank_kwargs)
+    record_graph_input(snapshots, base)
+    return result
+
+
 def run_graph_job(spark: SparkSession, snapshots_path: str, out: str, **rank_kwargs) -> GraphJobResult:
     """The graph job on the snapshot dataset at ``snapshots_path`` (all years)."""
     return run_graph_job_on_snapshots(spark, read_snapshots(spark, snapshots_path), out, **rank_kwargs)

@@ -25,8 +25,10 @@ from chronolink.operators import components
 from chronolink.operators import feed as feed_ops
 from chronolink.operators import graph as graph_ops
 from chronolink.operators import links as link_ops
+from chronolink.operators import mentions
 from chronolink.operators import minhash as mh
 from chronolink.operators import quality
+from chronolink.operators import related
 from chronolink.operators import reports
 from chronolink.operators import subjects
 from chronolink.operators.revisions import explode_revisions as _explode
@@ -35,9 +37,10 @@ from chronolink.operators.similarity import similarity_edges as _similarity_edge
 from chronolink.operators.snapshots import snapshot_years as _snapshot_years
 from chronolink.operators.snapshots import link_snapshots, snapshots_from_revisions
 from chronolink.operators.vocabulary import fit_vocabulary, term_frequencies as _term_frequencies
-from chronolink.plans import jobs
+from chronolink.plans import jobs, refresh
 from chronolink.session import shared_work_dir
 from chronolink.sources import exports
+from chronolink.sources.edges import read_edges
 from chronolink.sources.dump import parse_page_chunks, read_page_dump, split_malformed
 from chronolink.sources.reports import read_report, write_report
 from chronolink.sources.snapshots import read_snapshots, write_snapshots
@@ -138,18 +141,25 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the snapshot dataset written from the dump; returns the dataset read back."""
-    from chronolink.plans.merge import upsert_snapshots
-
-    out = shared_work_dir(spark, "feed-merge")
-    target = f"{out}/snapshots"
+    target = f"{shared_work_dir(spark, 'feed-merge')}/snapshots"
     dump = revisions_of(spark, data_dir)
     vocabulary = fit_vocabulary(revision_terms(dump))
     write_snapshots(snapshots_from_revisions(dump, vocabulary, fitted=True), target)
-    merged = feed_ops.merged_revisions(feed_of(spark, data_dir), dump)
-    upsert_snapshots(spark, snapshots_from_revisions(merged, vocabulary), target, keys=link_snapshots(merged))
+    refresh.merge_feed(spark, feed_of(spark, data_dir), dump, target, vocabulary)
     return read_snapshots(spark, target)
 
 
+def feed_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both jobs on the page dump, then the feed merged and every graph output refreshed; returns the edge table."""
+    out = shared_work_dir(spark, "feed-graph-refresh")
+    snapshots = f"{out}/{jobs.SNAPSHOTS}"
+    jobs.run_snapshot_job(spark, f"{data_dir}/page_dump.parquet", out)
+    jobs.run_graph_job(spark, snapshots, out).release()
+    refresh.merge_feed(spark, feed_of(spark, data_dir), revisions_of(spark, data_dir), snapshots)
+    refresh.refresh_graph_job(spark, snapshots, out)
+    return read_edges(spark, f"{out}/{jobs.EDGES}")
+
+
 def _merged_link_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_snapshots(feed_ops.merged_revisions(feed_of(spark, data_dir), revisions_of(spark, data_dir)))
 
@@ -402,6 +412,22 @@ def minhash_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshot_self_join(snapshots_of(spark, data_dir))
 
 
+def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The rows of the latest snapshot year."""
+    snapshots = snapshots.persist(StorageLevel.MEMORY_AND_DISK)
+    return snapshots.where(F.col("snapshot_year") == snapshots.agg(F.max("snapshot_year")).first()[0])
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other pages of each current page, as reading suggestions."""
+    return related.related_pages(latest_snapshot(snapshots_of(spark, data_dir)))
+
+
+def unlinked_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current pages whose text names another page without linking to it."""
+    return mentions.unlinked_mentions(latest_snapshot(snapshots_of(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- edges and scores
 
 
