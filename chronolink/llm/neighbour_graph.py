@@ -154,9 +154,12 @@ def _search(k: int):
                 part = queries[first:first + BATCH]
                 found = beam_search(points, edges, starts, np.column_stack([part, np.zeros(len(part))]).astype(np.float32), BEAM)[0]
                 scores = np.where(found >= 0, np.einsum("bcd,bd->bc", vectors[found], part), -np.inf)
-                for row, best in enumerate(np.argsort(-scores, axis=1, kind="stable")[:, :k + 8]):
+                # The query's own node may hold nothing else; all nodes that tie with the last one count.
+                last = np.sort(-scores, axis=1)[:, min(k, scores.shape[1] - 1)]
+                for row in range(len(part)):
                     query = own[first + row]
-                    named = sorted((-scores[row, c], i) for c in best if found[row, c] >= 0 for i in ids[found[row, c]] if i != query)[:k]
+                    best = np.flatnonzero((found[row] >= 0) & (-scores[row] <= last[row]))
+                    named = sorted((-scores[row, c], i) for c in best for i in ids[found[row, c]] if i != query)[:k]
                     out["query_id"] += [query] * len(named)
                     out["vec_id"] += [i for _, i in named]
                     out["score"] += [-s for s, _ in named]
