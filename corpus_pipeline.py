@@ -41,7 +41,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token pieces of all documents, with their ids and their places in the training sequences."""
-    return packing.pack_pieces(packing.token_pieces(docs))
+    return packing.pack_documents(docs)
 
 
 STAGES = [
