@@ -42,7 +42,7 @@ def tokenize(text_clean, keep_empty: bool = True) -> Column:
     tokens = (
         F.when(c == "", F.array(F.lit("")))
         .when(c.rlike(r"^\s+\z"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(c, r"\s+\z", ""), r"\s"))
+        .otherwise(F.split(F.regexp_replace(c, r"(?<!\s)\s++\z", ""), r"\s"))
     )
     if not keep_empty:
         tokens = F.filter(tokens, lambda t: t != "")

@@ -37,11 +37,11 @@ from chronolink.operators.similarity import similarity_edges as _similarity_edge
 from chronolink.operators.snapshots import snapshot_years as _snapshot_years
 from chronolink.operators.snapshots import link_snapshots, snapshots_from_revisions
 from chronolink.operators.vocabulary import fit_vocabulary, term_frequencies as _term_frequencies
-from chronolink.plans import jobs, refresh
+from chronolink.plans import contributors, forecast, jobs, output_audit, refresh
 from chronolink.session import shared_work_dir
 from chronolink.sources import exports
+from chronolink.sources.dump import CONTRIBUTOR_SCHEMA, parse_page_chunks, read_page_dump, split_malformed
 from chronolink.sources.edges import read_edges
-from chronolink.sources.dump import parse_page_chunks, read_page_dump, split_malformed
 from chronolink.sources.reports import read_report, write_report
 from chronolink.sources.snapshots import read_snapshots, write_snapshots
 
@@ -122,6 +122,14 @@ def graph_export_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_graphdb_edges(spark, f"{out}/edges")
 
 
+def graph_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both jobs, then every file of the graph job read back and compared with what it should hold."""
+    out = shared_work_dir(spark, "graph-output-audit")
+    jobs.run_snapshot_job(spark, f"{data_dir}/page_dump.parquet", out)
+    jobs.run_graph_job(spark, f"{out}/{jobs.SNAPSHOTS}", out).release()
+    return output_audit.audit_graph_outputs(spark, read_snapshots(spark, f"{out}/{jobs.SNAPSHOTS}"), out)
+
+
 # ---------------------------------------------------------------- feed
 
 
@@ -245,6 +253,14 @@ def export_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_gexf_elements(spark, target)
 
 
+def contributor_content_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits, pages and introduced and surviving terms of every contributor; malformed chunks go to a quarantine folder."""
+    chunks = spark.read.parquet(f"{data_dir}/dump_pages_xml.parquet")
+    pages, quarantine = split_malformed(parse_page_chunks(chunks, CONTRIBUTOR_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK))
+    quarantine.write.parquet(shared_work_dir(spark, "xml-quarantine"))
+    return contributors.contributor_content_share(pages)
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -487,6 +503,14 @@ def edge_churn_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.edge_churn_by_year(link_ops.resolve_links(snaps), snaps.select("snapshot_year").distinct())
 
 
+def link_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most probable new links of each page, learned before the latest snapshot year and tested on it."""
+    snaps = link_snapshots_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = link_ops.resolve_links(snaps).select("src", "dst", "snapshot_year").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    years = sorted(r[0] for r in snaps.select("snapshot_year").distinct().collect())
+    return forecast.forecast_links(snaps.select("id", "snapshot_year").distinct(), edges, years)
+
+
 # ---------------------------------------------------------------- graph
 
 

@@ -8,6 +8,10 @@ read; other elements and attributes are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +19,14 @@ PAGE_DUMP_SCHEMA = (
     "id bigint, title string, "
     "revision array<struct<id: bigint, timestamp: string, text: struct<_VALUE: string, _deleted: string>>>"
 )
+#: The same with each revision's author: a name, or an address where there was no account.
+CONTRIBUTOR_SCHEMA = PAGE_DUMP_SCHEMA.replace("text: struct", "contributor: struct<username: string, ip: string>, text: struct")
 CORRUPT_COLUMN = "_corrupt_record"
 #: Put before a revision text of white space only while it is parsed.
 BLANK_MARK = "\ue000"
 #: The opening tag, and the content and end, of such a text; marks of its own count as content.
-BLANK_TEXT = rf"(<text(?:\s[^>]*)?(?<!/)>)({BLANK_MARK}*(?:\s|&#(?:9|10|13|32|x9|x[Aa]|x[Dd]|x20);)+</text>)"
+#: The repeat is possessive, since an ordinary one keeps a stack frame for each character.
+BLANK_TEXT = rf"(<text(?:\s[^>]*)?(?<!/)>)({BLANK_MARK}*(?:\s|&#(?:9|10|13|32|x9|x[Aa]|x[Dd]|x20);)++</text>)"
 _XML_OPTIONS = {
     # keep revision text exactly, surrounding white space included
     "ignoreSurroundingSpaces": "false",
@@ -33,22 +40,48 @@ def read_page_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGE_DUMP_SCHEMA).parquet(path)
 
 
+def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``header``: whether a piece is the first of its file, before any page."""
+    before = None
+    for batch in batches:
+        header = []
+        for block in zip(batch["file"].to_pylist(), batch["block_start"].to_pylist()):
+            header.append(block != before and block[1] == 0)
+            before = block
+        yield pa.RecordBatch.from_arrays([batch["dump_name"], batch["value"], pa.array(header, pa.bool_())], names=["dump_name", "value", "header"])
+
+
 def split_xml_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read export files as text split at ``</page>``, one chunk per page.
+    """Read export files, plain or compressed, as one chunk per page: ``(chunk_id, dump_name, xml)``.
 
-    Returns ``(chunk_id, dump_name, xml)`` ready for :func:`parse_page_chunks`;
-    text input splits across tasks, where an XML reader takes one file per task.
+    Files are split at ``<page>``, so a page that is never closed ends where the next one starts and costs no
+    other page; its chunk has no ``</page>``.  What follows a closed page is left out, and a file's header is a
+    chunk of its own, without a page.  Text input splits large files across tasks, bzip2 ones included,
+    where an XML reader takes one file per task.  ``dump_name`` is the file's name without the ending of its compression.
     """
-    raw = spark.read.option("lineSep", "</page>").text(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("chunk_id"),
-        F.input_file_name().alias("dump_name"),
-        F.when(F.col("value").contains("<page"), F.concat("value", F.lit("</page>"))).otherwise(F.col("value")).alias("xml"),
-    )
+    name = F.regexp_replace("_metadata.file_name", r"\.(bz2|gz|zst|lz4|snappy|deflate)$", "")
+    raw = spark.read.option("lineSep", "<page>").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block_start"), name.alias("dump_name"), "value")
+    pieces = raw.mapInArrow(_mark_headers, "dump_name string, value string, header boolean")
+    end = F.locate("</page>", F.col("value"))
+    page = F.concat(F.lit("<page>"), F.when(end > 0, F.substring(F.col("value"), F.lit(1), end + len("</page>") - 1)).otherwise(F.col("value")))
+    return pieces.select(F.monotonically_increasing_id().alias("chunk_id"), "dump_name", F.when(F.col("header"), "").otherwise(page).alias("xml"))
+
 
+def load_export(spark: SparkSession, path: str, pages_path: str, quarantine_path: str) -> DataFrame:
+    """Load the export files at ``path`` into a page table at ``pages_path``, which the snapshot job reads.
 
-def _revision_type() -> str:
-    return "array<struct<id: bigint, timestamp: string, text: struct<_VALUE: string, _deleted: string>>>"
+    Pages keep ``dump_name``, the file they come from; malformed ones go to ``quarantine_path`` with it and their
+    raw text.  Returns the pages read back.
+    """
+    parsed = parse_page_chunks(split_xml_pages(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = F.col("malformed_xml").isNotNull()
+        parsed.where(bad).select("dump_name", F.col("malformed_xml").alias("xml")).write.mode("overwrite").parquet(quarantine_path)
+        parsed.where(~bad).select("dump_name", "id", "title", "revision").write.mode("overwrite").parquet(pages_path)
+    finally:
+        parsed.unpersist()
+    return spark.read.schema(f"dump_name string, {PAGE_DUMP_SCHEMA}").parquet(pages_path)
 
 
 def _keep_blank_texts(page_xml: Column) -> Column:
@@ -62,17 +95,17 @@ def _without_mark(revision: Column) -> Column:
     return revision.withField("text._VALUE", F.when(marked, F.substring(text, 2, F.length(text))).otherwise(text))
 
 
-def parse_page_chunks(chunks: DataFrame) -> DataFrame:
+def parse_page_chunks(chunks: DataFrame, page_schema: str = PAGE_DUMP_SCHEMA) -> DataFrame:
     """Parse ``(chunk_id, dump_name, xml)`` chunks of an export, one ``<page>`` at most each.
 
     Text before ``<page>`` (the export header) is ignored and chunks without a
     page element (the closing tag) give nothing.  Returns ``chunk_id``, ``dump_name``, the
-    page's columns and ``malformed_xml``: the chunk as it stands where its page element is
+    page's columns (``page_schema``) and ``malformed_xml``: the chunk as it stands where its page element is
     not well-formed XML, else NULL.  Persist it to use both parts of :func:`split_malformed`.
     """
     start = F.locate("<page>", F.col("xml"))
     page_xml = F.when(start > 0, F.substring(F.col("xml"), start, F.length("xml")))
-    schema = PAGE_DUMP_SCHEMA + f", {CORRUPT_COLUMN} string"
+    schema = f"{page_schema}, {CORRUPT_COLUMN} string"
     # As a generated row the page is parsed once, however many of its columns are read or filtered.
     page = F.inline_outer(F.array(F.from_xml(_keep_blank_texts(F.col("page_xml")), schema, _XML_OPTIONS)))
     parsed = (
@@ -85,7 +118,7 @@ def parse_page_chunks(chunks: DataFrame) -> DataFrame:
         "dump_name",
         "id",
         "title",
-        F.coalesce(F.transform("revision", _without_mark), F.array().cast(_revision_type())).alias("revision"),
+        F.coalesce(F.transform("revision", _without_mark), F.array().cast(page_schema.split("revision ")[1])).alias("revision"),
         F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.col("xml")).alias("malformed_xml"),
     )
 
