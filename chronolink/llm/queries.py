@@ -44,6 +44,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts,
         F.sha2(_joined_spans(F.filter("secrets", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
         _joined_spans("secrets").alias("spans"),
+        F.concat_ws(",", F.transform("secrets", lambda s: s["verdict"])).alias("verdicts"),
         "n_live", "n_copied", "most_repositories",
     )
 

@@ -7,6 +7,8 @@ and that looks random is likely a live credential.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,33 @@ SHORTEST_VALUE = 6
 MOST_OWNERS = 2
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The sum before each number and, last, the sum of all."""
+    return F.aggregate(numbers, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+
+
+def _starts(lengths: Column) -> Column:
+    """Where each of several parts in a row starts.
+
+    Sums are taken within blocks, then over the blocks: appending to one array would take
+    time that grows with the square of the number of parts.
+    """
+    def in_blocks(parts: Column) -> Column:
+        size = F.greatest(F.size(parts), F.lit(1))
+        width = F.ceil(F.sqrt(size)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), size, width), lambda at: _running_sums(F.slice(parts, at, width)))
+        return _bound(blocks, lambda sums: F.flatten(F.zip_with(
+            sums, F.slice(_running_sums(F.transform(sums, lambda s: F.element_at(s, -1))), 1, F.size(sums)),
+            lambda inner, before: F.transform(F.slice(inner, 1, F.size(inner) - 1), lambda s: s + before))))
+
+    return _bound(lengths, in_blocks)
+
+
 def _spans(text: Column, order: int, kind: str, pattern: str, group: int) -> Column:
     """Matches of one pattern as structs: start, order, kind, end (in code points), value.
 
@@ -38,22 +67,19 @@ def _spans(text: Column, order: int, kind: str, pattern: str, group: int) -> Col
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(
         F.slice(parts, 1, F.size(found)), found,
-        lambda part, match: F.struct(F.length(part).alias("gap"), match.alias("match")),
+        lambda part, match: F.struct(F.length(part).alias("gap"), F.length(match).alias("length"), match.alias("match")),
     )
     empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:string>>")
-    walked = F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda state, step: F.struct(
-            (state["at"] + step["gap"] + F.length(step["match"])).alias("at"),
-            F.concat(state["spans"], F.array(F.struct(
-                (state["at"] + step["gap"]).alias("start"),
-                F.lit(order).alias("order"),
-                F.lit(kind).alias("kind"),
-                (state["at"] + step["gap"] + F.length(step["match"])).alias("end"),
-                F.regexp_extract(step["match"], pattern, group).alias("value"),
-            ))).alias("spans"),
+    walked = _bound(steps, lambda each: F.zip_with(
+        each, _starts(F.transform(each, lambda s: s["gap"] + s["length"])),
+        lambda step, at: F.struct(
+            (at + step["gap"]).alias("start"),
+            F.lit(order).alias("order"),
+            F.lit(kind).alias("kind"),
+            (at + step["gap"] + step["length"]).alias("end"),
+            F.regexp_extract(step["match"], pattern, group).alias("value"),
         ),
-    )["spans"]
+    ))
     kept = F.filter(walked, lambda s: F.length(s["value"]) >= SHORTEST_VALUE)
     return F.when(text.rlike(pattern), kept).otherwise(empty)
 
@@ -78,11 +104,14 @@ def _looks_random(value: Column) -> Column:
 def secret_ownership(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      owner: Column | None = None, repository: Column | None = None,
                      most_owners: int = MOST_OWNERS) -> DataFrame:
-    """One row per document: ``id_col``, ``secrets`` without their values, ``n_live``, ``n_copied``.
+    """One row per document: ``id_col``, ``secrets``, ``n_live``, ``n_copied``, ``most_repositories``.
+
+    ``secrets`` holds each candidate's place, kind and digest, its number of ``owners`` and
+    its ``verdict``, but not its value.
 
     ``owner`` and ``repository`` say where a document comes from (default: its
     ``source``).  Each candidate is ``copied`` when more than ``most_owners`` owners hold
-    its value, ``live`` when fewer do and it looks random, else neither.  The hash of a
+    its value, ``live`` when fewer do and it looks random, else ``unclear``.  The hash of a
     value is counted by distinct owner and repository before hashes meet, so a value held
     by a large part of the corpus stays cheap.  Null owners count as one unknown owner.
     """
@@ -99,18 +128,19 @@ def secret_ownership(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         )
     )
     with_any = found.filter(F.size("secrets") > 0)
-    each = with_any.select("_row", "_owner", "_repo", F.explode("secrets").alias("s")).select(
-        "_row", "_owner", "_repo", F.col("s.digest").alias("digest"), F.col("s.random").alias("random"))
+    each = with_any.select("_row", "_owner", "_repo", F.posexplode("secrets").alias("place", "s")).select(
+        "_row", "_owner", "_repo", "place", F.col("s.digest").alias("digest"))
     held = each.groupBy("digest", "_owner", "_repo").agg(F.count(F.lit(1)).alias("n"))
     holders = held.groupBy("digest", "_owner").agg(F.count(F.lit(1)).alias("repos")).groupBy("digest").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("repos").alias("repositories"))
     judged = each.join(holders, "digest").groupBy("_row").agg(
-        F.count_if((F.col("owners") <= most_owners) & F.col("random")).alias("n_live"),
-        F.count_if(F.col("owners") > most_owners).alias("n_copied"),
+        F.sort_array(F.collect_list(F.struct("place", "owners"))).alias("_held"),
         F.max("repositories").alias("most_repositories"),
     )
-    none = F.lit(0).cast("long")
-    return with_any.join(judged, "_row").unionByName(
-        found.filter(F.size("secrets") == 0)
-        .withColumns({"n_live": none, "n_copied": none, "most_repositories": none})
-    ).drop("_row", "_owner", "_repo")
+    none = found.filter(F.size("secrets") == 0).withColumns({
+        "_held": F.array().cast("array<struct<place:int,owners:bigint>>"), "most_repositories": F.lit(0).cast("long")})
+    verdict = lambda s, held: F.when(held["owners"] > most_owners, "copied").when(s["random"], "live").otherwise("unclear")
+    told = with_any.join(judged, "_row").unionByName(none).withColumn("secrets", F.zip_with("secrets", "_held", lambda s, held: F.struct(
+        *[s[c].alias(c) for c in ("start", "kind", "end", "digest")], held["owners"].alias("owners"), verdict(s, held).alias("verdict"))))
+    n_live, n_copied = (F.size(F.filter("secrets", lambda s: s["verdict"] == v)).cast("long") for v in ("live", "copied"))
+    return told.select(id_col, "secrets", n_live.alias("n_live"), n_copied.alias("n_copied"), "most_repositories")
