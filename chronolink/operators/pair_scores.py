@@ -22,6 +22,8 @@ from chronolink.functions.similarity import composite_similarity
 PART_SCORES = ("text_jaccard", "link_jaccard", "cosine")
 #: Cells of the grid for each shuffle partition; more cells hold less each.
 CELLS_PER_PARTITION = 4
+#: Words of a page's partners that are looked up at once.
+BLOCK_WORDS = 1 << 22
 
 
 def page_features(terms="terms", links="links", term_freq="term_freq") -> list[Column]:
@@ -57,18 +59,40 @@ class _Lists:
         return sums[ends] - sums[ends - sizes]
 
 
+def _places(pairs: pa.Table, pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``pages`` that each pair names."""
+    keys = pages["key"].combine_chunks()
+    return pc.index_in(pairs["a"], keys).to_numpy(), pc.index_in(pairs["b"], keys).to_numpy()
+
+
+def _shared(features: tuple[_Lists, ...], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each feature, what the two pages of every pair share; a page's partners are taken in blocks."""
+    shared = np.zeros((len(features), len(a)))
+    order = np.argsort(a, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
+        for k, lists in enumerate(features):
+            blocks = np.cumsum(lists.sizes[b[part]]) // BLOCK_WORDS
+            for block in np.split(part, np.flatnonzero(np.diff(blocks)) + 1):
+                if len(block):
+                    shared[k, block] = lists.products(a[block[0]], b[block])
+    return shared
+
+
+def _cell_distances(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    a, b = _places(pairs, sets)
+    words = _Lists(sets["words"])
+    shared = _shared((words,), a, b)[0]
+    distance = 1.0 - shared / np.maximum(words.sizes[a] + words.sizes[b] - shared, 1)
+    return pairs.select(["a", "b"]).append_column("jaccard_distance", pa.array(distance))
+
+
 def _cell_scores(pairs: pa.Table, pages: pa.Table) -> pa.Table:
     """``pairs`` with the part scores of their pages; a score is null where it isn't defined."""
-    a, b = (pc.index_in(pairs[side], pages["key"].combine_chunks()).to_numpy() for side in ("a", "b"))
+    a, b = _places(pairs, pages)
     terms, links, counts = _Lists(pages["term_set"]), _Lists(pages["link_set"]), _Lists(pages["counted"], pages["counts"])
     squares = np.concatenate([[0], np.cumsum(counts.weights**2)])
     norms = np.sqrt(squares[counts.bounds[1:]] - squares[counts.bounds[:-1]])
-    shared = np.zeros((3, len(a)))
-    order = np.argsort(a, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
-        if len(part):
-            for k, lists in enumerate((terms, links, counts)):
-                shared[k, part] = lists.products(a[part[0]], b[part])
+    shared = _shared((terms, links, counts), a, b)
     wholes = [lists.sizes[a] + lists.sizes[b] - shared[k] for k, lists in enumerate((terms, links))] + [norms[a] * norms[b]]
     for name, part, whole in zip(PART_SCORES, shared, wholes):
         pairs = pairs.append_column(name, pa.array(part / np.where(whole > 0, whole, 1), mask=whole <= 0))
@@ -79,17 +103,33 @@ def grid_side(spark: SparkSession) -> int:
     return 1 + isqrt(CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _dealt(pairs: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``pairs`` with their ``cell``, and ``pages`` once for every ``page_cell`` that needs them."""
+    side = grid_side(pairs.sparkSession)
+    cell = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
+    dealt = pairs.withColumn("cell", cell)
+    needed = dealt.select(F.col("cell").alias("page_cell"), F.explode(F.array("a", "b")).alias("key")).distinct()
+    return dealt, needed.join(pages, "key")
+
+
+def set_distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, jaccard_distance`` of pairs of sets: ``a`` and ``b`` are found in ``sets.key``, ``sets.words`` has no repeats.
+
+    The distance to or from an empty set is 1.
+    """
+    dealt, held = _dealt(pairs.select("a", "b"), sets.select("key", "words"))
+    types = [f"{c} {pairs.schema[c].dataType.simpleString()}" for c in ("a", "b")]
+    return dealt.groupBy("cell").cogroup(held.groupBy("page_cell")).applyInArrow(
+        _cell_distances, ", ".join([*types, "jaccard_distance double"]))
+
+
 def score_pairs(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     """``pairs`` without ``a`` and ``b``, with the scores of the two pages these name.
 
     ``a`` and ``b`` are strings found in ``pages.key``, which is unique; ``pages`` also has the columns of
     :func:`page_features`.  Adds ``text_jaccard, link_jaccard, cosine, similarity``, null where not defined.
     """
-    side = grid_side(pairs.sparkSession)
-    cell = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
-    dealt = pairs.withColumn("cell", cell)
-    needed = dealt.select(F.col("cell").alias("page_cell"), F.explode(F.array("a", "b")).alias("key")).distinct()
-    held = needed.join(pages, "key").select("page_cell", "key", "term_set", "link_set", "counted", "counts")
+    dealt, held = _dealt(pairs, pages.select("key", "term_set", "link_set", "counted", "counts"))
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in pairs.schema if f.name not in ("a", "b")]
     schema = ", ".join(kept + [f"{name} double" for name in PART_SCORES])
     scored = dealt.groupBy("cell").cogroup(held.groupBy("page_cell")).applyInArrow(_cell_scores, schema)

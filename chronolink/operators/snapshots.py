@@ -44,18 +44,19 @@ def snapshot_years(dated: DataFrame, first: int = FIRST_YEAR, last: int = LAST_Y
     )
 
 
-def page_versions(dated: DataFrame, last: int = LAST_YEAR) -> DataFrame:
+def page_versions(dated: DataFrame, last: int = LAST_YEAR, *kept: str) -> DataFrame:
     """One row per ``(id, title, revision_year)``: the newest revision of that year.
 
     Revisions without a parseable time or dated after ``last`` never count.
-    Adds ``next_year``, the page's next version year (NULL for its last).
+    Adds ``next_year``, the page's next version year (NULL for its last).  ``kept`` names
+    further columns to keep.
     """
-    newest = F.max(F.struct("revision_ts", "revision_id", "revision_date", "text")).alias("v")
+    newest = F.max(F.struct("revision_ts", "revision_id", "revision_date", "text", *kept)).alias("v")
     per_year = (
         dated.where(F.col("revision_year").isNotNull() & (F.col("revision_year") <= last))
         .groupBy(*VERSION_KEY)
         .agg(newest)
-        .select(*VERSION_KEY, "v.revision_ts", "v.revision_id", "v.revision_date", "v.text")
+        .select(*VERSION_KEY, "v.revision_ts", "v.revision_id", "v.revision_date", "v.text", *[f"v.{c}" for c in kept])
     )
     w = Window.partitionBy("id", "title").orderBy("revision_year")
     return per_year.withColumn("next_year", F.lead("revision_year").over(w))
@@ -71,10 +72,11 @@ def expand_to_years(versions: DataFrame, years: DataFrame, first: int = FIRST_YE
     return expanded.join(F.broadcast(years.select("snapshot_year")), "snapshot_year")
 
 
-def featured_versions(versions: DataFrame, vocabulary: Vocabulary, fitted: bool = False) -> DataFrame:
+def featured_versions(versions: DataFrame, vocabulary: Vocabulary, fitted: bool | str = False) -> DataFrame:
     """Versions with ``tokens, terms, links`` and vocabulary-restricted ``term_freq``.
 
-    ``fitted`` says that the vocabulary was fitted on the revisions of these versions.
+    ``fitted`` says that the vocabulary was fitted on the revisions of these versions, or
+    names the column that says so.
     """
     feats = with_term_counts(with_text_features(versions).drop("text"), "terms", "term_freq")
     return restrict_counts(feats, VERSION_KEY, vocabulary, fitted=fitted)
@@ -86,18 +88,19 @@ def snapshots_from_revisions(
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
     size: int = DEFAULT_VOCABULARY_SIZE,
-    fitted: bool = False,
+    fitted: bool | str = False,
 ) -> DataFrame:
     """Yearly snapshots of flat revisions ``(id, title, revision_id, ts, text)``.
 
     The vocabulary is fitted on the terms of every revision (repeats included)
-    unless one is given; ``fitted`` says that it was fitted on these very revisions.
+    unless one is given; ``fitted`` says that it was fitted on these very revisions, or
+    names a boolean column of theirs that says so for each.
     """
     if vocabulary is None:
         fitted = True
         vocabulary = fit_vocabulary(revision_terms(revisions), size)
     dated = with_calendar(revisions)
-    versions = page_versions(dated, last)
+    versions = page_versions(dated, last, *([fitted] if isinstance(fitted, str) else []))
     years = snapshot_years(versions.select("revision_year"), first, last)
     expanded = expand_to_years(featured_versions(versions, vocabulary, fitted), years, first, last)
     return expanded.select(*SNAPSHOT_COLUMNS)

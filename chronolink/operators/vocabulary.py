@@ -94,15 +94,18 @@ def build_vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE, terms_c
 
 
 def restrict_counts(df: DataFrame, key_cols: list[str], vocabulary: Vocabulary, map_col: str = "term_freq",
-                    fitted: bool = False) -> DataFrame:
+                    fitted: bool | str = False) -> DataFrame:
     """Drop map entries whose term is outside the vocabulary.
 
     Rows of ``df`` must be unique on ``key_cols``.  ``fitted`` says that the
-    vocabulary was fitted on these very rows; if it is complete, it then holds
-    all their terms and the map is returned as it is, with no shuffle.
+    vocabulary was fitted on these very rows, or names a boolean column that says so for
+    each row.  A complete vocabulary holds all terms of such rows, so their map stays as
+    it is, with no shuffle.
     """
     if fitted and vocabulary.complete:
-        return df
+        if fitted is True:
+            return df
+        return df.where(fitted).unionByName(restrict_counts(df.where(~F.col(fitted)), key_cols, vocabulary, map_col))
     entries = df.select(*key_cols, F.explode_outer(map_col).alias("term", "n")).where(F.col("term").isNotNull())
     kept = entries.join(vocabulary.terms.select("term"), "term", "left_semi")
     regrouped = kept.groupBy(*key_cols).agg(

@@ -96,6 +96,20 @@ def test_page_nodes_lower_case_titles(snapshots):
     assert got == {1: "rome", 2: "italy", 3: "milan", 4: "capital"}
 
 
+def test_years_that_settle_early_keep_their_ranks(spark):
+    nodes = spark.createDataFrame([(i,) for i in range(1, 5)], "id long")
+    slow = [(1, 2), (1, 2), (1, 3), (2, 1), (2, 3), (4, 1)]
+    rows = [(1, 2, 2001), (1, 2, 2002), (1, 3, 2002), *[(a, b, 2003) for a, b in slow]]
+    edges = spark.createDataFrame(rows, "src long, dst long, snapshot_year int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = {(r["snapshot_year"], r["id"]): r["rank"] for r in graph_ops.pagerank_by_year(nodes, edges, tol=1e-9).collect()}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    for year in (2001, 2002, 2003):
+        alone = graph_ops.pagerank(nodes, edges.where(f"snapshot_year = {year}"), tol=1e-9).collect()
+        assert {r["id"]: r["rank"] for r in alone} == pytest.approx({i: got[year, i] for i in range(1, 5)}, abs=1e-6)
+    assert len(got) == 12
+
+
 def test_pagerank_small_graph(spark):
     nodes = spark.createDataFrame([(i,) for i in range(1, 5)], "id long")
     edges = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 1), (2, 3), (4, 1)], "src long, dst long")

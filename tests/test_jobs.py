@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from chronolink.operators.graph import ConvergenceError, pagerank
 from chronolink.operators.snapshots import link_snapshots, snapshots_from_revisions
@@ -60,6 +61,9 @@ def test_new_terms_of_other_rows_stay_out(spark):
     other = spark.createDataFrame([(1, ["a", "new"]), (2, ["new"])], "k long, terms array<string>")
     got = {r.k: r.term_freq for r in term_frequencies(other, fit_vocabulary(fitted), ["k"]).collect()}
     assert got == {1: {"a": 1}, 2: {}}
+    both = fitted.withColumn("own", F.lit(True)).unionByName(other.withColumn("own", F.lit(False)))
+    mixed = [(r.k, r.term_freq) for r in term_frequencies(both, fit_vocabulary(fitted), ["k"], fitted="own").where("not own").collect()]
+    assert dict(mixed) == got
     small = {r.k: r.term_freq for r in term_frequencies(fitted, fit_vocabulary(fitted, 1), ["k"], fitted=True).collect()}
     assert small == {1: {"a": 2}}
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chronolink.operators import feed as feed_ops
 from chronolink.operators import quality, reports
 from chronolink.operators.minhash import candidate_pairs, jaccard_distance, prepare
+from chronolink.operators.pair_scores import set_distances
 from chronolink.sources import exports
 from chronolink.sources.reports import read_report, write_report
 
@@ -127,6 +128,13 @@ def test_dump_validation(spark):
     }
 
 
+def test_set_distances(spark):
+    sets = {1: ["a", "b", "c"], 2: ["b", "c", "d"], 3: [], 4: ["x"]}
+    pairs = [(1, 2), (1, 3), (3, 4), (1, 4), (1, 1), (2, 1)]
+    got = set_distances(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(list(sets.items()), "key long, words array<string>"))
+    assert {(r.a, r.b): r.jaccard_distance for r in got.collect()} == {(1, 2): 0.5, (1, 3): 1, (3, 4): 1, (1, 4): 1, (1, 1): 0, (2, 1): 0.5}
+
+
 def _minhash_self_join(spark, sets, threshold, tables=50):
     df = spark.createDataFrame([(k, v) for k, v in sets.items()], "id long, term_set array<string>")
     banded = prepare(df, "term_set", tables, 1, 2018)
