@@ -22,6 +22,7 @@ from chronolink.functions.text import extract_links as _links
 from chronolink.functions.text import remove_stopwords as _remove
 from chronolink.functions.text import tokenize as _tokenize
 from chronolink.operators import components
+from chronolink.operators import distances
 from chronolink.operators import feed as feed_ops
 from chronolink.operators import graph as graph_ops
 from chronolink.operators import links as link_ops
@@ -29,6 +30,7 @@ from chronolink.operators import mentions
 from chronolink.operators import minhash as mh
 from chronolink.operators import quality
 from chronolink.operators import related
+from chronolink.operators import repairs
 from chronolink.operators import reports
 from chronolink.operators import subjects
 from chronolink.operators.revisions import explode_revisions as _explode
@@ -37,7 +39,7 @@ from chronolink.operators.similarity import similarity_edges as _similarity_edge
 from chronolink.operators.snapshots import snapshot_years as _snapshot_years
 from chronolink.operators.snapshots import link_snapshots, snapshots_from_revisions
 from chronolink.operators.vocabulary import fit_vocabulary, term_frequencies as _term_frequencies
-from chronolink.plans import contributors, forecast, jobs, output_audit, refresh
+from chronolink.plans import contributors, damage, forecast, infoboxes, jobs, output_audit, refresh
 from chronolink.session import shared_work_dir
 from chronolink.sources import exports
 from chronolink.sources.dump import CONTRIBUTOR_SCHEMA, parse_page_chunks, read_page_dump, split_malformed
@@ -511,6 +513,24 @@ def link_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_links(snaps.select("id", "snapshot_year").distinct(), edges, years)
 
 
+def broken_link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For links of the latest snapshot that lead nowhere, the page whose title is spelled almost the same."""
+    return repairs.link_repairs(latest_snapshot(link_snapshots_of(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- facts and damage
+
+
+def infobox_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value each infobox field of a page held, from when until when."""
+    return infoboxes.run_infobox_job(revisions_of(spark, data_dir), shared_work_dir(spark, "infoboxes"))
+
+
+def edit_damage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each edit of the latest snapshot year damages its page, learned from the years before."""
+    return damage.forecast_damage(revisions_of(spark, data_dir), shared_work_dir(spark, "edit-damage"))
+
+
 # ---------------------------------------------------------------- graph
 
 
@@ -553,6 +573,12 @@ def link_components_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.link_components_by_year(nodes, edges)
 
 
+def click_distances_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks lead from one page to another in each year's link graph."""
+    snaps = link_snapshots_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return distances.click_distances_by_year(snaps, link_ops.resolve_links(snaps))
+
+
 def rank_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, edges = _nodes_and_links(spark, data_dir)
     return graph_ops.rank_change_by_year(graph_ops.pagerank_by_year(nodes, edges))
