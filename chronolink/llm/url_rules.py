@@ -26,16 +26,18 @@ MOST_RULES = 50_000_000
 
 
 def _rule_file(rules: Iterable[tuple[str, str]]) -> bytes:
-    """Header (rules, path lengths), path lengths, keys, offsets, then a verdict byte and string for each rule."""
+    """Header (rules, host and path lengths), these lengths, keys, offsets, then a verdict byte and string for each rule."""
     actions = dict((rule, action) for action, rule in rules)
     if len(actions) > MOST_RULES:
         raise ValueError(f"{len(actions)} rules; at most {MOST_RULES} can be sent to the executors")
     ordered = sorted((xxhash.xxh64_intdigest(rule.encode()), rule) for rule in actions)
     texts = [(b"A" if actions[rule] == "allow" else b"B") + rule.encode() for _, rule in ordered]
-    lengths = np.unique([len(rule) - rule.index("/") for rule in actions]).astype("<i8")
+    hosts = np.unique([rule.index("/") for rule in actions]).astype("<i8")
+    paths = np.unique([len(rule) - rule.index("/") for rule in actions]).astype("<i8")
     keys = np.array([key for key, _ in ordered], dtype="<u8")
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in texts])]).astype("<i8")
-    return b"".join([np.array([len(keys), len(lengths)], "<i8").tobytes(), lengths.tobytes(), keys.tobytes(), offsets.tobytes(), *texts])
+    header = np.array([len(keys), len(hosts), len(paths)], "<i8")
+    return b"".join([*(part.tobytes() for part in (header, hosts, paths, keys, offsets)), *texts])
 
 
 def _share(spark: SparkSession, content: bytes) -> str:
@@ -57,17 +59,18 @@ class RuleArray:
 
     def __init__(self, path: str):
         raw = np.memmap(path, np.uint8, "r")
-        n, widths = raw[:16].view("<i8")
-        ends = 16 + 8 * np.cumsum([0, widths, n, n + 1])
-        self.path_lengths = raw[ends[0]:ends[1]].view("<i8").tolist()
-        self.keys = raw[ends[1]:ends[2]].view("<u8")
-        self.offsets = raw[ends[2]:ends[3]].view("<i8")
-        self.texts = raw[ends[3]:]
+        n, hosts, paths = raw[:24].view("<i8")
+        ends = 24 + 8 * np.cumsum([0, hosts, paths, n, n + 1])
+        self.host_lengths = raw[ends[0]:ends[1]].view("<i8").tolist()
+        self.path_lengths = raw[ends[1]:ends[2]].view("<i8").tolist()
+        self.keys = raw[ends[2]:ends[3]].view("<u8")
+        self.offsets = raw[ends[3]:ends[4]].view("<i8")
+        self.texts = raw[ends[4]:]
 
     def candidates(self, host: str, path: str) -> list[str]:
-        """Every rule string that would fit this address."""
-        labels = host.split(".")
-        hosts = [".".join(labels[i:]) for i in range(len(labels))]
+        """Every string that would fit this address, of those lengths that rules have."""
+        starts = [len(host) - n for n in self.host_lengths if n <= len(host)]
+        hosts = [host[at:] for at in starts if at == 0 or host[at - 1] == "."]
         return [h + path[:n] for n in self.path_lengths if n <= len(path) for h in hosts]
 
     def find(self, hosts: list[str], paths: list[str]) -> tuple[list[str | None], list[str | None]]:
