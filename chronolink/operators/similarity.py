@@ -3,8 +3,8 @@
 An unchanged pair of page versions is linked in many years and often in both
 directions, so each distinct unordered pair of versions is scored once and
 the scores are joined back to the edge rows.  Features of a version are taken
-from one snapshot row, found by the pair's earliest shared year, so no
-deduplication of the wide feature rows is needed.
+from one snapshot row, that of the earliest year in which it is linked, so a version
+travels once however many years it lasts and no deduplication of the wide feature rows is needed.
 """
 
 from __future__ import annotations
@@ -44,6 +44,17 @@ def _row_key(year: str, page_id: str, title: str) -> F.Column:
     return F.concat_ws("|", year, page_id, title)
 
 
+def _with_row_keys(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the snapshot rows ``a`` and ``b`` that give the features of their two versions."""
+    ends = F.array(*[F.struct(*[F.col(f"{end}_{c}").alias(c) for c in ("id", "title", "rev")]) for end in "ab"])
+    first = pairs.select("year", F.explode(ends).alias("version")).groupBy("version").agg(F.min("year").alias("year"))
+    rows = first.select("version.*", _row_key("year", "version.id", "version.title").alias("row"))
+    for end in "ab":
+        pairs = pairs.join(rows.select(*[F.col(c).alias(f"{end}_{c}") for c in ("id", "title", "rev")], F.col("row").alias(end)),
+                           [f"{end}_{c}" for c in ("id", "title", "rev")])
+    return pairs.select(*_PAIR, "a", "b")
+
+
 def similarity_edges(snapshots: DataFrame) -> DataFrame:
     """Resolved links with ``text_jaccard, link_jaccard, cosine, similarity`` of their two pages that year.
 
@@ -55,6 +66,6 @@ def similarity_edges(snapshots: DataFrame) -> DataFrame:
     ).persist(StorageLevel.MEMORY_AND_DISK)
     edges = _canonical(resolved_links(snapshots))
     pairs = edges.groupBy(*_PAIR).agg(F.min("snapshot_year").alias("year"))
-    named = pairs.select(*_PAIR, _row_key("year", "a_id", "a_title").alias("a"), _row_key("year", "b_id", "b_title").alias("b"))
+    named = _with_row_keys(pairs)
     scores = score_pairs(named, snapshots.select(_row_key("snapshot_year", "id", "title").alias("key"), *page_features()))
     return edges.join(scores, _PAIR).select(*EDGE_COLUMNS, *SCORE_COLUMNS)

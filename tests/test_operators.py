@@ -11,8 +11,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from chronolink.functions.text import with_term_counts
 from chronolink.operators import feed as feed_ops
-from chronolink.operators import quality, reports
+from chronolink.operators import quality, reports, similarity
+from chronolink.operators.links import resolved_links
 from chronolink.operators.minhash import candidate_pairs, jaccard_distance, prepare
 from chronolink.operators.pair_scores import set_distances
 from chronolink.sources import exports
@@ -227,3 +229,14 @@ def test_link_lifetimes_and_rank_volatility(spark):
     ranks = spark.createDataFrame([(1, 1.0, 2007), (1, 3.0, 2008), (2, 2.0, 2007)], "id long, rank double, snapshot_year int")
     vol = {r["id"]: tuple(r)[1:] for r in reports.rank_volatility(ranks).collect()}
     assert vol == {1: (2, 1.0, 3.0, 2.0, 1.0), 2: (1, 2.0, 2.0, 2.0, 0.0)}
+
+
+def test_a_version_linked_in_many_years_gives_its_features_once(spark):
+    pages = {1: ("Hub", [], range(2001, 2006))} | {i: (f"P{i}", ["hub"], range(1999 + i, 2006)) for i in range(2, 6)}
+    rows = [(i, title, 10 * i, year, ["red", f"t{i}"], links) for i, (title, links, years) in pages.items() for year in years]
+    snaps = with_term_counts(spark.createDataFrame(rows, "id long, title string, revision_id long, snapshot_year int, terms array<string>, links array<string>"))
+    pairs = similarity._canonical(resolved_links(snaps)).groupBy(*similarity._PAIR).agg(F.min("snapshot_year").alias("year"))
+    named = similarity._with_row_keys(pairs).collect()
+    assert len(named) == 4 and {r.a for r in named} == {"2001|1|Hub"}
+    assert {(r.src, r.snapshot_year, round(r.text_jaccard, 6)) for r in similarity.similarity_edges(snaps).collect()} == {
+        (i, year, 0.333333) for i in range(2, 6) for year in range(1999 + i, 2006)}
