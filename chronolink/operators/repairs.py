@@ -1,6 +1,9 @@
 """Pages whose title is spelled almost like a link that leads nowhere.
 
-A text with ``k`` spelling mistakes allowed is cut into ``k + 1`` pieces.  Any title within ``k`` changes holds one
+Where one or two changes are allowed, the text and the title become equal once as many characters are left out of
+each.  So both are written down with every choice of characters left out, and equal ones are joined.
+
+That would be too many choices for longer texts.  A text with ``k`` spelling mistakes allowed is cut into ``k + 1`` pieces.  Any title within ``k`` changes holds one
 of them unchanged, and close to its old place: piece ``i`` has moved by at most ``i`` characters from the start or by at
 most ``k - i`` from the end.  So titles are found by joining pieces at their places, and only those pairs are
 compared in full.  No match is lost.
@@ -8,13 +11,17 @@ compared in full.  No match is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronolink.operators.links import explode_links
 
 #: Characters of a link text for each change that is allowed.
 LENGTH_PER_CHANGE = 5
+#: Texts with at most so many changes are found by leaving characters out, longer ones by their pieces.
+FEW_CHANGES = 2
 
 
 def broken_links(snapshot: DataFrame) -> DataFrame:
@@ -24,11 +31,36 @@ def broken_links(snapshot: DataFrame) -> DataFrame:
     return counted.join(snapshot.select(F.lower("title").alias("link_text")), "link_text", "left_anti")
 
 
+def _shortened(text: Column, changes: int) -> Column:
+    """Hashes of all texts that are left when at most ``changes`` characters are taken out."""
+    def without_one(t: Column) -> Column:
+        places = F.when(F.char_length(t) > 0, F.sequence(F.lit(1), F.char_length(t))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.char_length(t))))
+
+    left = F.array(text)
+    for _ in range(changes):
+        left = F.array_distinct(F.concat(left, F.flatten(F.transform(left, without_one))))
+    return F.transform(left, lambda t: F.xxhash64(t))
+
+
+def _few_changes_apart(texts: DataFrame, titles: DataFrame) -> DataFrame:
+    """``link_text, name, changes``: pairs that may be at most ``changes`` apart, for texts with few changes allowed."""
+    found = []
+    for changes in range(1, FEW_CHANGES + 1):
+        shortest, longest = changes * LENGTH_PER_CHANGE, (changes + 1) * LENGTH_PER_CHANGE - 1
+        left = texts.where(F.char_length("link_text").between(shortest, longest)).select(
+            "link_text", F.explode(_shortened(F.col("link_text"), changes)).alias("rest"))
+        right = titles.where(F.char_length("name").between(shortest - changes, longest + changes)).select(
+            "name", F.explode(_shortened(F.col("name"), changes)).alias("rest"))
+        found.append(left.join(right.hint("merge"), "rest").select("link_text", "name", F.lit(changes).alias("changes")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _pieces(texts: DataFrame) -> DataFrame:
     """``link_text, changes, from_end, at, piece``: every place where a piece may stand in a title."""
     length = F.char_length("link_text")
     each = texts.select("link_text", length.alias("length"), F.floor(length / LENGTH_PER_CHANGE).cast("int").alias("changes")).where(
-        F.col("changes") > 0)
+        F.col("changes") > FEW_CHANGES)
     numbered = each.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("changes"))))
     bounds = [F.floor((F.col("i") + n) * F.col("length") / (F.col("changes") + 1)).cast("int") for n in (0, 1)]
     cut = numbered.select("*", bounds[0].alias("start"), bounds[1].alias("end"))
@@ -59,10 +91,12 @@ def link_repairs(snapshot: DataFrame) -> DataFrame:
     broken = broken_links(snapshot)
     # Pages whose titles differ in case only are compared once.
     titles = snapshot.groupBy(F.lower("title").alias("name")).agg(F.min(F.struct("id", "title")).alias("page"))
-    # A text of n characters is cut into pieces of n / (n // 5 + 1) characters: 2 to 5.
-    found = _pieces(broken).join(_title_pieces(titles, [2, 3, 4, 5]), ["from_end", "at", "piece"])
+    # A text of n >= 15 characters is cut into pieces of n / (n // 5 + 1) characters: 3 to 5.  Titles have many more
+    # pieces than their size tells, so they are never sent whole to every task.
+    long = titles.where(F.char_length("name") >= (FEW_CHANGES + 1) * (LENGTH_PER_CHANGE - 1))
+    found = _pieces(broken).join(_title_pieces(long, [3, 4, 5]).hint("merge"), ["from_end", "at", "piece"])
     near = F.abs(F.char_length("link_text") - F.char_length("name")) <= F.col("changes")
-    pairs = found.where(near).select("link_text", "name", "changes").distinct()
+    pairs = found.select("link_text", "name", "changes").unionByName(_few_changes_apart(broken, titles)).where(near).distinct()
     fitting = pairs.withColumn("distance", F.levenshtein("link_text", "name")).where(F.col("distance") <= F.col("changes"))
     best = fitting.join(titles, "name").groupBy("link_text").agg(F.min(F.struct("distance", "page")).alias("best"))
     return best.join(broken, "link_text").select("link_text", "pages", "best.page.id", "best.page.title", "best.distance")

@@ -131,3 +131,10 @@ def test_link_repairs_match_all_pairs(spark):
         if 5 * fits[0] <= len(text):
             wanted.add((text, sum(text in {x.lower() for x in held} for held in links), fits[1], fits[2], fits[0]))
     assert len(wanted) > 50 and {tuple(r) for r in found.collect()} == wanted
+
+
+def test_titles_that_only_share_a_syllable_are_not_compared(spark):
+    titles = spark.createDataFrame([(f"ba{x}i ma{y}ala",) for x in "bcdfg" for y in "klmnp"] + [("babi memolo",)], "name string")
+    texts = spark.createDataFrame([("babi mamalo",), ("babi",)], "link_text string")
+    found = {tuple(r) for r in repairs._few_changes_apart(texts, titles).distinct().collect()}
+    assert found == {("babi mamalo", name, 2) for name in ["babi memolo", *(f"babi ma{y}ala" for y in "klmnp"), *(f"ba{x}i mamala" for x in "cdfg")]}
