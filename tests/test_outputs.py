@@ -222,3 +222,13 @@ def test_feed_revisions_meet_current_pages(spark):
     feed = spark.createDataFrame([(i, 1, "t", "2009-01-01T00:00:00Z", t, dt.datetime(2009, 1, 2)) for i, t in texts],
                                  "revision_id long, page_id long, title string, ts string, text string, arrived_at timestamp")
     assert rows(near_duplicates.feed_to_snapshot_matches(feed, snaps, vocabulary)) == [(100, 1, 11, 0.0)]
+
+
+def test_sets_that_share_common_words_only_are_not_compared(spark):
+    common = [f"c{i}" for i in range(15)]
+    sets = {"a": common + ["r1", "r2", "r3"], "b": common + ["r4", "r5", "r6"], "c": common + ["r1", "r2", "r3", "r7"]}
+    vocabulary = fit_vocabulary(spark.createDataFrame([(s,) for s in sets.values()], "terms array<string>"))
+    terms = spark.createDataFrame([(k, t) for k, s in sets.items() for t in s], "key string, term string")
+    banded = near_duplicates._banded_with_rare_term(near_duplicates._rarest_first(terms, vocabulary, "inner"), 40, 0.1, 7)
+    pairs = near_duplicates.mh.candidate_pairs(banded, banded, ["key"], ["key"], extra_join=["rare"]).where("l_key < r_key")
+    assert {(r.l_key, r.r_key) for r in pairs.collect()} == {("a", "c")}
