@@ -45,27 +45,35 @@ def _row_key(year: str, page_id: str, title: str) -> F.Column:
 
 
 def _with_row_keys(pairs: DataFrame) -> DataFrame:
-    """``pairs`` with the snapshot rows ``a`` and ``b`` that give the features of their two versions."""
+    """``pairs`` with the snapshot rows ``a`` and ``b`` that give the features of their two versions.
+
+    ``home`` is the page of the version that is in fewer pairs.  A page's versions mostly link to the same
+    others, so they are scored in one place.
+    """
     ends = F.array(*[F.struct(*[F.col(f"{end}_{c}").alias(c) for c in ("id", "title", "rev")]) for end in "ab"])
-    first = pairs.select("year", F.explode(ends).alias("version")).groupBy("version").agg(F.min("year").alias("year"))
-    rows = first.select("version.*", _row_key("year", "version.id", "version.title").alias("row"))
+    first = pairs.select("year", F.explode(ends).alias("version")).groupBy("version").agg(
+        F.min("year").alias("year"), F.count(F.lit(1)).alias("partners"))
+    rows = first.select("version.*", _row_key("year", "version.id", "version.title").alias("row"), "partners")
     for end in "ab":
-        pairs = pairs.join(rows.select(*[F.col(c).alias(f"{end}_{c}") for c in ("id", "title", "rev")], F.col("row").alias(end)),
-                           [f"{end}_{c}" for c in ("id", "title", "rev")])
-    return pairs.select(*_PAIR, "a", "b")
+        version = [f"{end}_{c}" for c in ("id", "title", "rev")]
+        pairs = pairs.join(rows.toDF(*version, end, f"{end}_partners"), version)
+    home = F.when(F.col("a_partners") <= F.col("b_partners"), F.col("a_id")).otherwise(F.col("b_id"))
+    return pairs.select(*_PAIR, "a", "b", home.alias("home"))
 
 
 def similarity_edges(snapshots: DataFrame) -> DataFrame:
     """Resolved links with ``text_jaccard, link_jaccard, cosine, similarity`` of their two pages that year.
 
     The snapshots are read three times (link rows, link targets and features),
-    so only the columns used are kept, once, in memory or on disk.
+    so only the columns used are kept, once, in memory or on disk.  So are the
+    links and their distinct pairs, which are narrow and also read several times.
     """
     snapshots = snapshots.select(
         "id", "title", "revision_id", "snapshot_year", "terms", "links", "term_freq"
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    edges = _canonical(resolved_links(snapshots))
-    pairs = edges.groupBy(*_PAIR).agg(F.min("snapshot_year").alias("year"))
+    edges = _canonical(resolved_links(snapshots)).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = edges.groupBy(*_PAIR).agg(F.min("snapshot_year").alias("year")).persist(StorageLevel.MEMORY_AND_DISK)
     named = _with_row_keys(pairs)
-    scores = score_pairs(named, snapshots.select(_row_key("snapshot_year", "id", "title").alias("key"), *page_features()))
+    features = snapshots.select(_row_key("snapshot_year", "id", "title").alias("key"), *page_features())
+    scores = score_pairs(named, features, pairs.count())
     return edges.join(scores, _PAIR).select(*EDGE_COLUMNS, *SCORE_COLUMNS)

@@ -240,3 +240,26 @@ def test_a_version_linked_in_many_years_gives_its_features_once(spark):
     assert len(named) == 4 and {r.a for r in named} == {"2001|1|Hub"}
     assert {(r.src, r.snapshot_year, round(r.text_jaccard, 6)) for r in similarity.similarity_edges(snaps).collect()} == {
         (i, year, 0.333333) for i in range(2, 6) for year in range(1999 + i, 2006)}
+
+
+def test_counts_are_cut_to_the_vocabulary_without_a_shuffle(spark):
+    from chronolink.operators.vocabulary import fit_vocabulary, term_frequencies
+
+    df = spark.createDataFrame([(1, ["a", "a", "b"]), (2, ["c", "a"]), (3, ["c"]), (4, []), (5, None)], "k int, terms array<string>")
+    cut = term_frequencies(df, fit_vocabulary(df, 1), ["k"], fitted=True)
+    assert {r.k: r.term_freq for r in cut.collect()} == {1: {"a": 2}, 2: {"a": 1}, 3: {}, 4: {}, 5: {}}
+    assert "Exchange" not in cut._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pages_with_few_partners_travel_once_to_be_scored(spark):
+    from pyspark.sql import functions as F
+
+    from chronolink.operators import pair_scores
+
+    # Forty pages that all link to the same five hubs.
+    pairs = spark.range(40).select(F.col("id").cast("string").alias("a")).crossJoin(spark.range(5).select(F.concat(F.lit("hub"), "id").alias("b")))
+    pages = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    _, held = pair_scores._dealt(pairs.withColumn("home", F.col("a")), pages, 10**9)
+    copies = {r.key: r["count"] for r in held.groupBy("key").count().collect()}
+    assert {n for key, n in copies.items() if not key.startswith("hub")} == {1}
+    assert len(copies) == 45 and max(copies.values()) <= 4
