@@ -8,12 +8,13 @@ import datetime as dt
 import itertools
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chronolink.functions.text import with_term_counts
 from chronolink.operators import feed as feed_ops
-from chronolink.operators import quality, reports, similarity
+from chronolink.operators import pair_scores, quality, reports, similarity
 from chronolink.operators.links import resolved_links
 from chronolink.operators.minhash import candidate_pairs, jaccard_distance, prepare
 from chronolink.operators.pair_scores import set_distances
@@ -254,8 +255,6 @@ def test_counts_are_cut_to_the_vocabulary_without_a_shuffle(spark):
 def test_pages_with_few_partners_travel_once_to_be_scored(spark):
     from pyspark.sql import functions as F
 
-    from chronolink.operators import pair_scores
-
     # Forty pages that all link to the same five hubs.
     pairs = spark.range(40).select(F.col("id").cast("string").alias("a")).crossJoin(spark.range(5).select(F.concat(F.lit("hub"), "id").alias("b")))
     pages = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -263,3 +262,15 @@ def test_pages_with_few_partners_travel_once_to_be_scored(spark):
     copies = {r.key: r["count"] for r in held.groupBy("key").count().collect()}
     assert {n for key, n in copies.items() if not key.startswith("hub")} == {1}
     assert len(copies) == 45 and max(copies.values()) <= 4
+
+
+def test_page_features_travel_as_small_values():
+    terms = pa.array([["a", "bé", ""], None, [], [f"word{i}" for i in range(500)]])
+    counts = pa.array([[3, 300], None, [], [1 << 40] * 400], pa.list_(pa.int64()))
+    links = pa.array([["q r"], [""], None, ["x\0y", "ж"]], pa.list_(pa.string()))
+    columns = (terms, counts, links)
+    for first in range(4):
+        packed = pair_scores._packed(*[c[first:] for c in columns])
+        unpacked = pair_scores._unpacked(pa.chunked_array([packed]))
+        assert [c.to_pylist() for c in unpacked] == [[v or [] for v in c[first:].to_pylist()] for c in columns]
+        assert len(packed[-1].as_py()) < sum(map(len, terms[-1].as_py())) / 2
