@@ -69,3 +69,24 @@ def test_unlinked_mentions_match_a_plain_search(wiki):
             if places and a[0] != b[0] and (a[0], b[0]) not in edges(rows):
                 wanted.add((a[0], a[1], b[0], b[1], places))
     assert wanted and {tuple(r) for r in unlinked_mentions(snapshot).collect()} == wanted
+
+
+def test_what_pages_share_is_summed_in_their_cell():
+    import pyarrow as pa
+
+    from chronolink.operators.related import _cell_hopeful
+
+    page = {"id": 1, "n_terms": 4, "n_links": 1, "norm": 2.0, "least": 0.5, "unused_terms": 0, "unused_links": 0, "unused_length": 0.0,
+            "words": [10, 11, 12, 13], "counts": [1, 1, 1, 1], "links": [7]}
+    found = {"other_terms": 4, "other_links": 1, "other_norm": 2.0}
+    others = [
+        {"other": 1, **found, "words": [10, 11, 12, 13], "counts": [1, 1, 1, 1], "links": [7]},  # the page itself
+        {"other": 2, **found, "words": [10], "counts": [1], "links": [7]},  # 0.05 + 0.05 + 0.6
+        {"other": 3, **found, "words": [10, 11, 12, 13], "counts": [1, 1, 1, 1], "links": []},  # 0.4 at most
+        {"other": 4, **found, "words": [20], "counts": [1], "links": [8]},  # shares nothing
+    ]
+    table = lambda *rows: pa.Table.from_pylist(list(rows))
+    assert _cell_hopeful(table(page), table(*others)).to_pylist() == [{"id": 1, "related_id": 2}]
+    # A page that knows no score to reach takes every page that shares something.
+    lonely = pa.Table.from_pylist([{**page, "least": None}], table(page).schema)
+    assert [r["related_id"] for r in _cell_hopeful(lonely, table(*others)).to_pylist()] == [2, 3]
