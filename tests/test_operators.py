@@ -274,3 +274,17 @@ def test_page_features_travel_as_small_values():
         unpacked = pair_scores._unpacked(pa.chunked_array([packed]))
         assert [c.to_pylist() for c in unpacked] == [[v or [] for v in c[first:].to_pylist()] for c in columns]
         assert len(packed[-1].as_py()) < sum(map(len, terms[-1].as_py())) / 2
+
+
+def test_versions_of_a_page_travel_as_one_small_value(spark):
+    # Ten versions of one page, each with a word more, and the same revision in two years.
+    rows = [(1, "P", 100 + year, year, [f"word{i}" for i in range(200 + year)], ["x"]) for year in range(10)] + [
+        (1, "P", 109, 10, [f"word{i}" for i in range(209)], ["x"])]
+    snaps = with_term_counts(spark.createDataFrame(rows, "id long, title string, revision_id long, snapshot_year int, terms array<string>, links array<string>"))
+    packed = snaps.withColumn("features", pair_scores.packed_features())
+    single = max(len(r.features) for r in packed.collect())
+    page, = pair_scores.joined_versions(similarity._versions(packed), "id").collect()
+    assert sorted(map(len, page["keys"])) == [1] * 9 + [2] and ["9|1|P", "10|1|P"] in page["keys"]
+    assert len(page.features) < 3 * single
+    terms, _, _ = pair_scores._unpacked(pa.chunked_array([[page.features]]))
+    assert {keys[0]: len(words) for keys, words in zip(page["keys"], terms.to_pylist())} == {f"{year}|1|P": 200 + year for year in range(10)}
